@@ -38,3 +38,27 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k:
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
+    """Number all rows 0, 1, 2, ... under ``order`` without a single-task window.
+
+    Rows are range-partitioned and sorted, each row takes its position inside
+    its partition from ``monotonically_increasing_id`` (partition index in the
+    upper bits, position in the lower 33), and a table of per-partition counts,
+    one row per partition, gives the offsets. The sorted rows are checkpointed
+    so that positions stay fixed when a task is retried.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_mono", F.monotonically_increasing_id())
+               .checkpoint())
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + local)
+            .drop("_part", "_mono", "_offset"))
