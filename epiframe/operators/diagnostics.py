@@ -10,7 +10,7 @@ size, whether to broadcast them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions import absolute_error, format_fixed, residual
@@ -186,11 +186,26 @@ def model_report_lines(metrics: DataFrame) -> DataFrame:
     tail = tail.withColumn("p", F.col("p") + F.when(F.col("metric") == "r2", 0).otherwise(1)).drop("metric")
     blocks = per_model.unionByName(tail)
     lines = blocks.select("p", "model", F.posexplode("lines").alias("i", "line"))
-    from pyspark.sql import Window
+    # A handful of lines per model: numbering them in one window is cheap.
     w = Window.orderBy("p", "model", "i")
     return lines.select(F.row_number().over(w).alias("line_no"), "line")
 
 
+def scatter_sample(sample: DataFrame) -> DataFrame:
+    """Scatter chart data: the sampled rows with R-squared, RMSE and the
+    identity-line end computed over each model's sample alone."""
+    w = Window.partitionBy("model")
+    err = F.col("prediction") - F.col("actual")
+    n = F.count(F.lit(1)).over(w)
+    sse = F.sum(err * err).over(w)
+    sst = F.var_pop("actual").over(w) * n
+    return sample.select(
+        "model", "record_id", "actual", "prediction",
+        F.when(sst > 0, F.lit(1.0) - sse / sst).alias("sample_r2"),
+        F.sqrt(sse / n).alias("sample_rmse"),
+        F.greatest(F.max("actual").over(w), F.max("prediction").over(w)).alias("line_end"))
+
+
 def predicted_hotspots(preds: DataFrame, records: DataFrame, k: int = 10) -> DataFrame:
     """Per model: the ``k`` (state, county) pairs with the highest mean
     prediction, taking the place of each prediction from its county record.
