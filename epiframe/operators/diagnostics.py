@@ -177,13 +177,14 @@ def model_report_lines(metrics: DataFrame) -> DataFrame:
         F.array(F.concat(F.lit("Model: "), F.col("model")),
                 F.concat(F.lit("R2: "), format_fixed("r2", 6)),
                 F.concat(F.lit("RMSE: "), format_fixed("rmse", 6))).alias("lines"))
-    best = best_models(metrics)
-    tail = best.select(
+    r2_best = F.min(F.when(F.col("r2").isNotNull(), F.struct((-F.col("r2")).alias("k"), pos.alias("p"),
+                                                             F.col("model"))))
+    rmse_best = F.min(F.when(F.col("rmse").isNotNull(), F.struct(F.col("rmse").alias("k"), pos.alias("p"),
+                                                                 F.col("model"))))
+    tail = metrics.agg(r2_best.alias("r2b"), rmse_best.alias("rmseb")).select(
         F.lit(1 << 30).alias("p"), F.lit("").alias("model"),
-        F.array(F.concat(F.when(F.col("metric") == "r2", F.lit("Best R2: ")).otherwise(F.lit("Best RMSE: ")),
-                         F.col("model"))).alias("lines"),
-        F.col("metric"))
-    tail = tail.withColumn("p", F.col("p") + F.when(F.col("metric") == "r2", 0).otherwise(1)).drop("metric")
+        F.array(F.concat(F.lit("Best R2: "), F.coalesce(F.col("r2b.model"), F.lit("NULL"))),
+                F.concat(F.lit("Best RMSE: "), F.coalesce(F.col("rmseb.model"), F.lit("NULL")))).alias("lines"))
     blocks = per_model.unionByName(tail)
     lines = blocks.select("p", "model", F.posexplode("lines").alias("i", "line"))
     # A handful of lines per model: numbering them in one window is cheap.
