@@ -2,9 +2,9 @@
 
 The feed repeats records (exact copies share a record_id), revises counts
 (a later row for the same uid and report_date), and carries one hot area
-with about a tenth of all rows. Operators therefore reduce with hash
-aggregates, which combine map-side before the shuffle, and only then use
-windows, whose groups are then bounded by areas and days rather than rows.
+with about a tenth of all rows. Operators therefore reduce with aggregates,
+which combine map-side before the shuffle, and only then use windows, whose
+groups are then bounded by areas and days rather than rows.
 """
 
 from __future__ import annotations
@@ -98,8 +98,9 @@ def latest_per_area_day(df: DataFrame, columns: list[str] | None = None) -> Data
     """One row per (uid, report_date): the row with the greatest updated_at,
     then the greatest record_id. Input rows should already be filtered.
 
-    ``max(struct(updated_at, record_id, ...))`` is one partial hash aggregate,
-    so an area with many updates per day does not gather in one task.
+    ``max(struct(updated_at, record_id, ...))`` is one aggregate with a
+    map-side partial step (sort-based, as the buffer holds text), so an area
+    with many updates per day reaches the shuffle as one row per task.
     """
     cols = columns or LATEST_COLUMNS
     rest = [c for c in cols if c not in ("updated_at", "record_id")]
@@ -162,11 +163,10 @@ def top_counties_per_state(df: DataFrame, k: int = 5) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record_id with ``copies`` = how often it was delivered.
 
-    Rows sharing a record_id are identical, so any of them stands for all.
+    Rows sharing a record_id are identical, so grouping on all columns is
+    grouping on record_id, and it stays a hash aggregate.
     """
-    cols = [c for c in df.columns if c != "record_id"]
-    return (df.groupBy("record_id")
-            .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in cols]))
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _days_since_epoch_micros(days: Column) -> Column:

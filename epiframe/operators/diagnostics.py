@@ -214,8 +214,7 @@ def predicted_hotspots(preds: DataFrame, records: DataFrame, k: int = 10) -> Dat
     County records are reduced to one row per record_id first, so the join
     is one-to-one on the record side; predictions without a key skip it.
     """
-    places = records.groupBy("record_id").agg(F.first("province_state").alias("province_state"),
-                                              F.first("admin2").alias("admin2"))
+    places = records.select("record_id", "province_state", "admin2").distinct()
     joined = preds.where(F.col("record_id").isNotNull()).select("model", "record_id", "prediction") \
         .join(places, "record_id")
     means = (joined.groupBy("model", "province_state", "admin2")

@@ -99,7 +99,7 @@ def load_county_feed(batch: DataFrame, tables: FeedTables) -> None:
     """
     spark = batch.sparkSession
     cols = [f.name for f in COUNTY_REPORT_SCHEMA.fields]
-    records = batch.select(*cols).dropDuplicates(["record_id"])
+    records = batch.select(*cols).distinct()
     for path, schema in ((tables.valid, COUNTY_REPORT_SCHEMA), (tables.quarantine, QUARANTINE_SCHEMA)):
         existing = read_table_if_exists(spark, path, schema)
         if existing is not None:
@@ -207,7 +207,7 @@ def load_snapshot_files(spark: SparkSession, path: str, table: str, quarantine:
         missing = missing | F.col(c).isNull()
     flagged = rows.withColumn("_missing", missing).checkpoint()
     write_by_partition(flagged.where(~F.col("_missing")).drop("_missing")
-                       .dropDuplicates(["country", "snapshot_date"]),
+                       .distinct(),
                        table, "snapshot_date", ["country"], mode="overwrite")
     flagged.where(F.col("_missing")).drop("_missing").write.mode("overwrite").parquet(quarantine)
 

@@ -93,7 +93,7 @@ def merge_rankings(batch: DataFrame, table: str, k: int = 3) -> None:
     if existing is not None:
         rows = rows.unionByName(_for_dates(existing, rows, "snapshot_date")
                                 .select("snapshot_date", "country", "week_change"))
-    rows = rows.dropDuplicates(["snapshot_date", "country"])
+    rows = rows.distinct()
     ranked = top_k(rows, ["snapshot_date"], [F.col("week_change").desc(), F.col("country").asc()], k)
     staged = ranked.select(*[f.name for f in RANKING_SCHEMA.fields]).checkpoint()
     write_by_partition(staged, table, "snapshot_date", ["rank"], mode="overwrite")
