@@ -63,8 +63,10 @@ def format_fixed(c: ColumnOrName, digits: int = 6, null_text: str = "NULL") -> C
     The value is rounded half away from zero first; adding 0.0 turns a
     rounded negative zero into zero. NULL prints as ``null_text``.
     """
-    rounded = F.round(_col(c).cast("double"), digits) + F.lit(0.0)
-    return F.coalesce(F.format_string(f"%.{digits}f", rounded), F.lit(null_text))
+    value = _col(c).cast("double")
+    rounded = F.round(value, digits) + F.lit(0.0)
+    # format_string renders NULL as the text "null", so NULL is handled first.
+    return F.when(value.isNull(), F.lit(null_text)).otherwise(F.format_string(f"%.{digits}f", rounded))
 
 
 def seeded_uniform(seed: int, key: ColumnOrName) -> Column:
