@@ -41,8 +41,9 @@ def _comparison_rows(spark: SparkSession, tables_dir: str, features) -> DataFram
 def fit_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge regression of confirmed on confirmed and deaths over all
     comparison-cleaned rows: row count, intercept and coefficients."""
-    rows = _comparison_rows(spark, tables_dir, COMPARISON_FEATURES)
+    rows = mdl.training_frame(_comparison_rows(spark, tables_dir, COMPARISON_FEATURES))
     model = mdl.fit_linear(rows)
+    rows.unpersist()
     coef = model.coefficients.toArray().tolist()
     n = model.summary.numInstances
     return spark.createDataFrame([(int(n), float(model.intercept), coef[0], coef[1])],
@@ -53,7 +54,9 @@ def linear_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out R-squared and RMSE of the ridge model on the comparison split."""
     rows = _comparison_rows(spark, tables_dir, COMPARISON_FEATURES)
     train, test = train_test_split(rows, seed=COMPARISON_SEED)
+    train = mdl.training_frame(train)
     model = mdl.fit_linear(train)
+    train.unpersist()
     scored = diag.regression_metrics(model.transform(test).withColumn("_g", F.lit(1)), ["_g"],
                                      "label", "prediction", "test_rows")
     n_train = model.summary.numInstances
@@ -64,7 +67,9 @@ def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default forest (20 trees, depth 5) on all comparison-cleaned rows and
     its prediction for every row."""
     rows = _comparison_rows(spark, tables_dir, COMPARISON_FEATURES)
-    model = mdl.fit_forest(rows, seed=MODEL_SEED)
+    train = mdl.training_frame(rows)
+    model = mdl.fit_forest(train, seed=MODEL_SEED)
+    train.unpersist()
     return model.transform(rows).select("record_id", "label", "prediction")
 
 
@@ -77,8 +82,10 @@ def fit_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """County-model boosted trees fitted on all county-model rows and their
     prediction for every row."""
     rows = _county_model_rows(spark, tables_dir)
+    train = mdl.training_frame(rows)
     pipe = mdl.gbt_pipeline(feat.COUNTY_FEATURES, seed=MODEL_SEED, categories=feat.COUNTY_CATEGORIES)
-    model = pipe.fit(rows)
+    model = pipe.fit(train)
+    train.unpersist()
     return model.transform(rows).select("record_id", "label", "prediction")
 
 
@@ -99,7 +106,7 @@ def cross_validate_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     comparison's training rows, with the chosen setting marked."""
     rows = _comparison_rows(spark, tables_dir, COMPARISON_FEATURES)
     train, _ = train_test_split(rows, seed=COMPARISON_SEED)
-    train = train.persist()
+    train = mdl.training_frame(train)
     try:
         result = mdl.cross_validate(train, fold_seed=MODEL_SEED)
     finally:
@@ -124,7 +131,7 @@ def compare(rows: DataFrame, out_dir: str, seed: int = COMPARISON_SEED) -> Compa
     score all three on the same test rows, write each model's test
     predictions as CSV folders under ``out_dir`` and score them from there."""
     train, test = train_test_split(rows, seed=seed)
-    train = train.persist()
+    train = mdl.training_frame(train)
     try:
         ridge = mdl.fit_linear(train)
         forest = mdl.fit_forest(train, seed=MODEL_SEED)
@@ -185,7 +192,10 @@ def state_forest_fit(county_rows: DataFrame, seed: int = MODEL_SEED) -> StateFor
              .select("province_state", "label", "prediction",
                      absolute_error("label", "prediction").alias("abs_error")))
     m = diag.regression_metrics(preds.withColumn("_g", F.lit(1)), ["_g"], "label", "prediction").first()
-    top = preds.orderBy(F.col("abs_error").desc(), F.col("province_state").asc_nulls_last()).limit(10)
+    order = [F.col("abs_error").desc(), F.col("province_state").asc_nulls_last()]
+    top = (preds.orderBy(*order).limit(10)
+           .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+           .select("rank", "province_state", "label", "prediction", "abs_error"))
     return StateForest(preds, m["rmse"], m["r2"], top)
 
 
@@ -194,6 +204,14 @@ def state_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_forest_fit(county_reports(spark, tables_dir)).predictions
 
 
+def state_forest_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten test states with the largest absolute error of the state
+    forest, ranked, with the test RMSE and R-squared on every row."""
+    fit = state_forest_fit(county_reports(spark, tables_dir))
+    return fit.largest_errors.select("*", F.lit(fit.rmse).alias("test_rmse"),
+                                     F.lit(fit.r2).cast("double").alias("test_r2"))
+
+
 # County hotspots -----------------------------------------------------------------
 
 @dataclass
@@ -208,7 +226,7 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
     (state, county) pairs with the highest mean test prediction."""
     rows = cty.clean_for_county_model(county_rows).withColumn("label", F.col("confirmed"))
     train, test = train_test_split(rows, seed=seed)
-    train = train.persist()
+    train = mdl.training_frame(train)
     try:
         model = mdl.gbt_pipeline(feat.COUNTY_FEATURES, seed=seed,
                                  categories=feat.COUNTY_CATEGORIES).fit(train)
@@ -223,7 +241,8 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
     top = means.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     preview = (scored.select("province_state", "admin2", "record_id", F.col("label").alias("actual"),
-                             "prediction").orderBy("record_id").limit(10))
+                             "prediction").orderBy("record_id", "prediction").limit(10)
+               .withColumn("row_no", F.row_number().over(Window.orderBy("record_id", "prediction"))))
     return CountyHotspots(ranked.select("rank", "province_state", "admin2", "test_rows",
                                         "avg_predicted_confirmed"), rmse, preview)
 
@@ -233,6 +252,14 @@ def county_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county_hotspots_fit(county_reports(spark, tables_dir)).hotspots
 
 
+def county_model_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten test predictions of the county model (lowest record ids) with
+    state, county, actual and prediction, and the model's test RMSE."""
+    fit = county_hotspots_fit(county_reports(spark, tables_dir))
+    return fit.preview.select("row_no", "province_state", "admin2", "record_id", "actual", "prediction",
+                              F.lit(fit.test_rmse).alias("test_rmse"))
+
+
 # Reference SQL (DuckDB dialect) ---------------------------------------------
 
 _COMPARE_CLEAN = f"""

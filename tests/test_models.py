@@ -127,3 +127,19 @@ def test_county_hotspots_ranks_ten_pairs(spark, sf0001):
     assert means == sorted(means, reverse=True)
     assert math.isfinite(result.test_rmse)
     assert result.preview.count() == min(10, sum(r["test_rows"] for r in rows) + 10)
+
+
+def test_state_forest_errors_are_the_largest(spark, sf001):
+    errors = models.state_forest_errors(spark, sf001).orderBy("rank").collect()
+    preds = models.state_forest(spark, sf001).collect()
+    top = sorted((r["abs_error"] for r in preds), reverse=True)[:10]
+    assert [r["abs_error"] for r in errors] == pytest.approx(top)
+    assert [r["rank"] for r in errors] == list(range(1, len(errors) + 1))
+    assert math.isfinite(errors[0]["test_rmse"])
+
+
+def test_county_model_preview_lists_lowest_test_records(spark, sf0001):
+    rows = models.county_model_preview(spark, sf0001).orderBy("row_no").collect()
+    ids = [r["record_id"] for r in rows]
+    assert ids == sorted(ids) and len(rows) == 10
+    assert [r["row_no"] for r in rows] == list(range(1, 11))
