@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions import fatality_rate, round_measure
+from epiframe.operators.cleaning import cast_columns, drop_missing, keep_non_negative
 from epiframe.operators.ranking import top_k
 
 PLACE = ["admin2", "province_state", "country_region"]
@@ -26,41 +27,34 @@ def _missing(c: str) -> Column:
 
 # Cleaning profiles ---------------------------------------------------------
 
+MEASURES = ["confirmed", "deaths", "lat", "lon"]
+
+
 def clean_for_comparison(df: DataFrame) -> DataFrame:
     """Rows with place and counts present and confirmed >= 0; no casts.
 
     Deaths are not checked for sign and coordinates are not checked.
     """
-    cond = F.col("confirmed") >= 0
-    for c in PLACE + ["deaths"]:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return keep_non_negative(drop_missing(df, PLACE + ["confirmed", "deaths"]), "confirmed")
 
 
 def clean_for_state_model(df: DataFrame) -> DataFrame:
     """Counts and coordinates as doubles; drop rows where any is NULL or NaN.
 
+    Casting comes first, so a value that fails to convert is dropped too.
     NULL states and counties, negative counts and infinities stay.
     """
-    nums = ["confirmed", "deaths", "lat", "lon"]
-    cast = df.withColumns({c: F.col(c).cast("double") for c in nums})
-    cond = F.lit(True)
-    for c in nums:
-        cond = cond & ~_missing(c)
-    return (cast.where(cond)
-            .select("record_id", "province_state", "admin2", "report_date", *nums))
+    cast = cast_columns(df, {c: "double" for c in MEASURES})
+    return (drop_missing(cast, MEASURES)
+            .select("record_id", "province_state", "admin2", "report_date", *MEASURES))
 
 
 def clean_for_county_model(df: DataFrame) -> DataFrame:
     """Drop rows missing state, county, coordinates or counts (NaN counts as
-    missing for coordinates); return the numbers as doubles."""
-    cond = F.col("province_state").isNotNull() & F.col("admin2").isNotNull()
-    cond = cond & F.col("confirmed").isNotNull() & F.col("deaths").isNotNull()
-    cond = cond & ~_missing("lat") & ~_missing("lon")
-    nums = ["confirmed", "deaths", "lat", "lon"]
-    return (df.where(cond)
-            .select("record_id", "province_state", "admin2", "report_date",
-                    *[F.col(c).cast("double").alias(c) for c in nums]))
+    missing); return the numbers as doubles. Negative counts stay."""
+    cast = cast_columns(df, {c: "double" for c in MEASURES})
+    return (drop_missing(cast, ["province_state", "admin2", *MEASURES])
+            .select("record_id", "province_state", "admin2", "report_date", *MEASURES))
 
 
 CLEANING_PROFILES = {

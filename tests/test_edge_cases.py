@@ -144,3 +144,55 @@ def test_seeded_uniform_depends_on_seed_and_key_only(spark):
     c = df.select("k", seeded_uniform(42, "k").alias("u")).collect()
     assert sorted(a) != sorted(c)
     assert all(0.0 <= r["u"] < 1.0 for r in a)
+
+
+def test_text_to_integer_truncates_and_bad_text_is_null(spark):
+    from epiframe.operators.cleaning import cast_columns
+    df = spark.createDataFrame([("12",), ("12.7",), ("abc",)], "n string")
+    assert [r[0] for r in cast_columns(df, {"n": "int"}).collect()] == [12, 12, None]
+
+
+def test_drop_missing_drops_null_and_nan_but_keeps_infinity(spark):
+    from epiframe.operators.cleaning import drop_missing
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (float("inf"),)], "x double")
+    assert sorted(r[0] for r in drop_missing(df, ["x"]).collect()) == [1.0, float("inf")]
+
+
+def test_project_handles_published_names(spark):
+    from epiframe.operators.cleaning import project, with_label
+    df = spark.createDataFrame([("A", 3)], "`Country/Region` string, `1 week % increase` long")
+    out = with_label(project(df, {"Country/Region": "country", "1 week % increase": "week_pct"}), "week_pct")
+    assert out.columns == ["country", "week_pct", "label"] and out.first()["label"] == 3.0
+
+
+def test_csv_reader_keeps_infinity_as_double(spark, scratch):
+    import os
+    from epiframe.sources.files import read_csv
+    path = os.path.join(scratch, "rates.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("name,ratio\na,1.5\nb,inf\n")
+    df = read_csv(spark, path)
+    assert dict(df.dtypes)["ratio"] == "double"
+    assert sorted(r["ratio"] for r in df.collect()) == [1.5, float("inf")]
+
+
+def test_read_predictions_skips_empty_parts_and_other_files(spark, scratch):
+    import os
+    from epiframe.sources.files import MissingPredictionsError, read_predictions
+    a = os.path.join(scratch, "a")
+    os.makedirs(a)
+    with open(os.path.join(a, "part-00000.csv"), "w") as fh:
+        fh.write("record_id,actual,prediction\n1,2.0,2.5\n,3.0,1.0\n")
+    with open(os.path.join(a, "part-00001.csv"), "w") as fh:
+        fh.write("record_id,actual,prediction\n2,4.0,4.0\n")
+    open(os.path.join(a, "part-00002.csv"), "w").close()
+    with open(os.path.join(a, "_SUCCESS"), "w") as fh:
+        fh.write("")
+    with open(os.path.join(a, "notes.txt"), "w") as fh:
+        fh.write("record_id,actual,prediction\n9,9,9\n")
+    got = read_predictions(spark, {"m": a, "single": os.path.join(a, "part-00001.csv")})
+    rows = sorted(((r["model"], r["record_id"], r["actual"]) for r in got.collect()),
+                  key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+    assert rows == [("m", None, 3.0), ("m", 1, 2.0), ("m", 2, 4.0), ("single", 2, 4.0)]
+    with pytest.raises(MissingPredictionsError, match="empty"):
+        read_predictions(spark, {"m": a, "empty": os.path.join(a, "part-00002.csv")})
