@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epiframe.functions import absolute_error, format_fixed, residual
 from epiframe.operators.quantiles import exact_median
 from epiframe.operators.ranking import top_k
+from epiframe.operators.sizing import bounded_broadcast
 
 # The three models of the comparison job, in the order reports list them.
 MODEL_ORDER = ["Linear Regression", "Random Forest", "Cross Validation"]
@@ -121,6 +122,7 @@ def residual_histogram(df: DataFrame, bins: int = 30) -> DataFrame:
            .drop("_min", "_max"))
     b = F.least(F.floor(F.lit(float(bins)) * (F.col("r") - F.col("lo")) / (F.col("hi") - F.col("lo"))) + 1,
                 F.lit(bins)).cast("int")
+    rng = bounded_broadcast(rng)
     counts = (res.join(rng.select("model", "lo", "hi"), "model")
               .groupBy("model", b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 FINAL_ROWS = 200_000
 MAX_PASSES = 64
+# Interval tables (two rows per group) are broadcast; this bounds their size.
+MAX_GROUPS = 50_000
 
 
 def _targets(stats_rows, group_cols):
@@ -49,7 +51,9 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = (vals.groupBy(*group_cols)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-             .collect())
+             .limit(MAX_GROUPS + 1).collect())
+    if len(stats) > MAX_GROUPS:
+        raise ValueError(f"exact_median narrows at most {MAX_GROUPS} groups at once, got {len(stats)}")
     targets = _targets(stats, group_cols)
     group_schema = [f for f in df.schema.fields if f.name in group_cols]
     group_schema = sorted(group_schema, key=lambda f: group_cols.index(f.name))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.operators.counties import LATEST_COLUMNS, is_valid, latest_per_area_day
+from epiframe.operators.sizing import bounded_broadcast
 from epiframe.sources.tables import COUNTRY_SNAPSHOT_SCHEMA, COUNTY_REPORT_SCHEMA
 
 
@@ -55,9 +56,13 @@ def write_by_partition(df: DataFrame, path: str, partition_col: str, tie_cols: l
 
 
 def _for_dates(existing: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
-    """Rows of ``existing`` on the dates present in ``batch``; the semi join
-    on the partition column lets Spark prune the other partitions."""
-    return existing.join(batch.select(date_col).distinct(), date_col, "left_semi")
+    """Rows of ``existing`` on the dates present in ``batch``.
+
+    The batch's dates (one row per calendar day) are broadcast after a size
+    check, so the semi join neither shuffles the table by date (one task per
+    day) nor stops Spark from pruning the other date partitions.
+    """
+    return existing.join(bounded_broadcast(batch.select(date_col).distinct()), date_col, "left_semi")
 
 
 # County feed ---------------------------------------------------------------

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.operators.ranking import top_k
+from epiframe.operators.sizing import bounded_broadcast
 from epiframe.sources.loaders import (FeedTables, _for_dates, load_county_feed, read_latest,
                                       read_table_if_exists, upsert_latest, write_by_partition)
 from epiframe.sources.tables import COUNTRY_SNAPSHOT_SCHEMA, COUNTY_REPORT_SCHEMA, MODEL_PREDICTION_SCHEMA
@@ -170,7 +171,7 @@ def merge_state_totals(batch: DataFrame, tables: TotalsTables) -> None:
     """Merge a batch into the latest-value table, then recompute the state
     totals of every report date the batch touched from that table."""
     spark = batch.sparkSession
-    touched = upsert_latest(batch, tables.latest).select("report_date").distinct()
+    touched = bounded_broadcast(upsert_latest(batch, tables.latest).select("report_date").distinct())
     latest = read_latest(spark, tables.latest).join(touched, "report_date", "left_semi")
     totals = (latest.groupBy("province_state", "report_date")
               .agg(F.count(F.lit(1)).alias("areas"), F.sum("confirmed").alias("total_confirmed"),
