@@ -8,7 +8,6 @@ named after the tables; tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.operators import counties as ops
 from epiframe.operators.features import index_categories as _index_categories

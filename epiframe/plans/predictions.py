@@ -9,9 +9,7 @@ tables; tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epiframe.functions import residual
 from epiframe.operators import diagnostics as ops
 from epiframe.operators.sampling import sample_per_group
 from epiframe.sources.tables import county_reports, model_predictions

@@ -9,7 +9,6 @@ checkpoints live under a fresh folder of the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.session import run_folder
 from epiframe.sources.loaders import FeedTables
