@@ -143,3 +143,9 @@ def test_county_model_preview_lists_lowest_test_records(spark, sf0001):
     ids = [r["record_id"] for r in rows]
     assert ids == sorted(ids) and len(rows) == 10
     assert [r["row_no"] for r in rows] == list(range(1, 11))
+
+
+def test_seeded_forest_repeats_on_the_same_layout(spark, sf0001):
+    a = sorted(map(tuple, models.fit_forest(spark, sf0001).collect()))
+    b = sorted(map(tuple, models.fit_forest(spark, sf0001).collect()))
+    assert a == b
