@@ -32,7 +32,7 @@ def _norm(v):
     return v
 
 
-def _key(row):
+def row_sort_key(row):
     out = []
     for v in row:
         if v is None:
@@ -44,7 +44,7 @@ def _key(row):
     return out
 
 
-def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+def values_close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -55,7 +55,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
             return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        return len(a) == len(b) and all(values_close(x, y, rel, abs_) for x, y in zip(a, b))
     return a == b
 
 
@@ -66,7 +66,7 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel: float = 1e-9, abs
     got = [tuple(_norm(v) for v in r) for r in got_df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    got.sort(key=_key)
-    expected.sort(key=_key)
+    got.sort(key=row_sort_key)
+    expected.sort(key=row_sort_key)
     for g, e in zip(got, expected):
-        assert _close(g, e, rel, abs_), f"{g} != {e}"
+        assert values_close(g, e, rel, abs_), f"{g} != {e}"
