@@ -3,9 +3,10 @@ histograms, rankings and integrity checks.
 
 Inputs have the ``model_predictions`` columns (model, record_id, actual,
 prediction, ...). Every row counts, exact copies included, unless stated.
-Per-model aggregates are single hash aggregates; the few-row per-model
-tables they produce are joined back with AQE deciding, from their measured
-size, whether to broadcast them.
+Per-model aggregates are single aggregates with a map-side partial step.
+Per-model tables joined back to the rows (residual ranges) are broadcast
+after a row-count check, because each model holds about a third of the
+rows and a shuffle join on the model name would give each one task.
 """
 
 from __future__ import annotations
