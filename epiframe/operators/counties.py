@@ -103,6 +103,20 @@ def latest_per_area_day(df: DataFrame, columns: list[str] | None = None) -> Data
             .select(*AREA_DAY, *[F.col(f"_best.{c}").alias(c) for c in cols]))
 
 
+def revision_order() -> Column:
+    """(updated_at, record_id) as one DECIMAL(38,0) that orders the same way.
+
+    ``unix_micros(updated_at) * 10^20 + (record_id + 2^63)``: the record part
+    lies in [0, 2^64), below 10^20, so it never reaches the time digits, and
+    the total stays far below 10^38. Unlike a struct, a decimal buffer keeps
+    ``max`` a hash aggregate.
+    """
+    shift = F.expr("CAST(100000000000000000000 AS DECIMAL(38, 0))")
+    offset = F.expr("CAST(9223372036854775808 AS DECIMAL(38, 0))")
+    return (F.unix_micros("updated_at").cast("decimal(38,0)") * shift
+            + (F.col("record_id").cast("decimal(38,0)") + offset))
+
+
 def current_values(df: DataFrame) -> DataFrame:
     """Latest valid row of every (uid, report_date)."""
     return latest_per_area_day(valid_rows(df))
@@ -192,7 +206,7 @@ def feed_quality_summary(df: DataFrame) -> DataFrame:
     per_group = (rec.groupBy("uid", "report_date", "province_state")
                  .agg(F.count(F.lit(1)).alias("records"),
                       F.sum("copies").alias("rows"),
-                      F.max(F.struct("updated_at", "record_id")).alias("_top"),
+                      F.max(revision_order()).alias("_top"),
                       *[F.count(F.when(cond, True)).alias(name) for name, cond in flags.items()]))
     day_top = F.max("_top").over(Window.partitionBy("uid", "report_date"))
     per_group = per_group.withColumn(

@@ -196,3 +196,16 @@ def test_read_predictions_skips_empty_parts_and_other_files(spark, scratch):
     assert rows == [("m", None, 3.0), ("m", 1, 2.0), ("m", 2, 4.0), ("single", 2, 4.0)]
     with pytest.raises(MissingPredictionsError, match="empty"):
         read_predictions(spark, {"m": a, "empty": os.path.join(a, "part-00002.csv")})
+
+
+def test_revision_order_matches_timestamp_then_record_id(spark):
+    from epiframe.operators.counties import revision_order
+    base = dt.datetime(2020, 3, 2, 12, 0, 0)
+    rnd = random.Random(11)
+    rows = [(base + dt.timedelta(microseconds=rnd.choice([0, 1, 2, 86_400_000_000])),
+             rnd.choice([-(2 ** 63), -5, 0, 7, 2 ** 63 - 1, rnd.randint(-10 ** 12, 10 ** 12)]))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "updated_at timestamp, record_id long")
+    got = [(r["updated_at"], r["record_id"]) for r in df.orderBy(revision_order()).collect()]
+    keys = [(r["updated_at"], r["record_id"]) for r in df.select("updated_at", "record_id").collect()]
+    assert got == sorted(keys)
