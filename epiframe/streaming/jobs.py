@@ -35,11 +35,13 @@ from epiframe.sources.tables import COUNTRY_SNAPSHOT_SCHEMA, COUNTY_REPORT_SCHEM
 
 @dataclass
 class StreamSource:
-    """A landing folder of files: its path, file format and name filter."""
+    """A landing folder of files: its path, file format, name filter and
+    reader options (for CSV, say, a ``timestampFormat``)."""
     path: str
     fmt: str = "parquet"
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    options: dict[str, str] | None = None
 
 
 def _read_stream(spark: SparkSession, source: StreamSource, schema: T.StructType) -> DataFrame:
@@ -50,6 +52,8 @@ def _read_stream(spark: SparkSession, source: StreamSource, schema: T.StructType
         reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
+    for key, value in (source.options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(source.path)
 
 

@@ -89,3 +89,21 @@ def test_state_totals_take_revisions_in_any_order(spark, sf0001, scratch):
     _land(feed.where(F.col("updated_at") < "2020-07-01"), landing, "older")
     jobs.state_totals_stream(spark, src, tables, ckpt).awaitTermination()
     assert_same_rows(jobs.read_totals(spark, tables.totals), sf0001, streams.STREAM_STATE_TOTALS_SQL)
+
+
+def test_county_feed_streams_csv_landing_files(spark, sf0001, scratch):
+    # CSV keeps names exactly only with trimming off; timestamps keep microseconds.
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    feed = county_reports(spark, sf0001)
+    landing = os.path.join(scratch, "landing")
+    for name, part in (("one", feed.where(F.col("report_date") < "2020-08-01")),
+                       ("two", feed.where(F.col("report_date") >= "2020-07-01"))):
+        (part.coalesce(1).write.option("header", True).option("timestampFormat", micros)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(landing, name)))
+    source = jobs.StreamSource(os.path.join(landing, "*"), fmt="csv", glob="*.csv",
+                               options={"timestampFormat": micros})
+    tables = FeedTables(os.path.join(scratch, "valid"), os.path.join(scratch, "quarantine"))
+    jobs.county_feed_stream(spark, source, tables, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = spark.read.schema(COUNTY_REPORT_SCHEMA).parquet(tables.valid)
+    assert_same_rows(got, sf0001, streams.COUNTY_FEED_STREAM_SQL)
