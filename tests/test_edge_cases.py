@@ -209,3 +209,20 @@ def test_revision_order_matches_timestamp_then_record_id(spark):
     got = [(r["updated_at"], r["record_id"]) for r in df.orderBy(revision_order()).collect()]
     keys = [(r["updated_at"], r["record_id"]) for r in df.select("updated_at", "record_id").collect()]
     assert got == sorted(keys)
+
+
+def test_indexer_orders_by_frequency_and_keeps_unseen_and_null(spark):
+    from epiframe.operators.features import category_indexers
+    train = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "admin2 string")
+    model = category_indexers(["admin2"])[0].fit(train)
+    apply = spark.createDataFrame([("c",), ("a",), ("b",), ("z",), (None,)], "admin2 string")
+    got = [r["admin2_index"] for r in model.transform(apply).collect()]
+    assert got == [0.0, 1.0, 2.0, 3.0, 3.0]
+
+
+def test_standardize_uses_sample_deviation_and_zeroes_constant_columns(spark):
+    from epiframe.operators.features import standardize_columns
+    df = spark.createDataFrame([("s1", 1.0, 5.0), ("s2", 3.0, 5.0)], "province_state string, x double, y double")
+    got = {r["province_state"]: r["scaled_features"] for r in standardize_columns(df, "province_state", ["x", "y"]).collect()}
+    assert got["s1"] == pytest.approx([-0.70710678, 0.0])
+    assert got["s2"] == pytest.approx([0.70710678, 0.0])
