@@ -226,3 +226,11 @@ def test_standardize_uses_sample_deviation_and_zeroes_constant_columns(spark):
     got = {r["province_state"]: r["scaled_features"] for r in standardize_columns(df, "province_state", ["x", "y"]).collect()}
     assert got["s1"] == pytest.approx([-0.70710678, 0.0])
     assert got["s2"] == pytest.approx([0.70710678, 0.0])
+
+
+def test_leaders_with_k_rank_countries_once(spark):
+    df = _snapshots(spark, [("b", "R", 5, 0, 0, 0), ("a", "R", 5, 0, 0, 0), ("a", "R", 5, 0, 0, 0),
+                            ("c", "R", 9, 0, 0, 0), ("d", "R", None, 0, 0, 0)])
+    got = [(r["rank"], r["country"], r["confirmed"]) for r in
+           snapshots.most_confirmed(df, k=3).orderBy("rank").collect()]
+    assert got == [(1, "c", 9), (2, "a", 5), (3, "b", 5)]
