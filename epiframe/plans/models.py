@@ -233,10 +233,14 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
     finally:
         train.unpersist()
     scored = model.transform(test)
-    rmse = diag.regression_metrics(scored.withColumn("_g", F.lit(1)), ["_g"], "label", "prediction") \
-        .first()["rmse"]
+    # One pass over the scored rows: per (state, county) counts, mean
+    # prediction and squared-error sums; the test RMSE comes from these.
+    err = F.col("prediction") - F.col("label")
     means = (scored.groupBy("province_state", "admin2")
-             .agg(F.count(F.lit(1)).alias("test_rows"), F.avg("prediction").alias("avg_predicted_confirmed")))
+             .agg(F.count(F.lit(1)).alias("test_rows"), F.avg("prediction").alias("avg_predicted_confirmed"),
+                  F.sum(err * err).alias("_sse"))
+             .persist())
+    rmse = means.agg(F.sqrt(F.sum("_sse") / F.sum("test_rows"))).first()[0]
     order = [F.col("avg_predicted_confirmed").desc(), F.col("province_state").asc(), F.col("admin2").asc()]
     top = means.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
