@@ -94,10 +94,9 @@ def best_models(metrics: DataFrame) -> DataFrame:
 def residual_summary(df: DataFrame) -> DataFrame:
     """Per model: rows, mean and exact median of the residual."""
     res = df.select("model", residual().alias("residual"))
-    stats = res.groupBy("model").agg(F.count(F.lit(1)).alias("rows"),
-                                     F.avg("residual").alias("mean_residual"))
-    med = exact_median(res, ["model"], "residual", "median_residual")
-    return stats.join(med, "model", "left")
+    extra = {"rows": F.count(F.lit(1)), "mean_residual": F.avg("residual")}
+    return exact_median(res, ["model"], "residual", "median_residual", extra=extra) \
+        .select("model", "rows", "mean_residual", "median_residual")
 
 
 def approx_residual_median(df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -14,9 +14,9 @@ is read off. Only bucket counts, never rows, reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -40,20 +40,29 @@ def _targets(stats_rows, group_cols):
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 out_col: str = "median") -> DataFrame:
+                 out_col: str = "median", extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values
     for an even count); NULLs are ignored and NaN is not expected.
 
+    ``extra`` names further aggregates over the group's rows (all rows, NULLs
+    included; they may use ``value_col``) that ride along in the first pass
+    and appear in the result.
     Suited to few groups; the driver holds a handful of numbers per group.
     """
     group_cols = list(group_cols)
+    extra = dict(extra or {})
     spark = df.sparkSession
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    stats = (vals.groupBy(*group_cols)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-             .limit(MAX_GROUPS + 1).collect())
+    base = df.select(*group_cols, value_col, F.col(value_col).cast("double").alias("_v"))
+    vals = base.where(F.col("_v").isNotNull()).drop(value_col)
+    stats_df = (base.groupBy(*group_cols)
+                .agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                     *[agg.alias(name) for name, agg in extra.items()]))
+    stats = stats_df.limit(MAX_GROUPS + 1).collect()
     if len(stats) > MAX_GROUPS:
         raise ValueError(f"exact_median narrows at most {MAX_GROUPS} groups at once, got {len(stats)}")
+    extras = spark.createDataFrame([tuple(r[c] for c in group_cols + list(extra)) for r in stats],
+                                   T.StructType([stats_df.schema[c] for c in group_cols + list(extra)]))
+    stats = [r for r in stats if r["_n"] > 0]
     targets = _targets(stats, group_cols)
     group_schema = [f for f in df.schema.fields if f.name in group_cols]
     group_schema = sorted(group_schema, key=lambda f: group_cols.index(f.name))
@@ -105,4 +114,5 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
             .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     picked = (cand.withColumn("_pos", F.row_number().over(Window.partitionBy("_t").orderBy("_v")))
               .where(F.col("_pos") == F.col("_rank")).select(*group_cols, "_v"))
-    return settled.unionByName(picked).groupBy(*group_cols).agg(F.avg("_v").alias(out_col))
+    medians = settled.unionByName(picked).groupBy(*group_cols).agg(F.avg("_v").alias(out_col))
+    return F.broadcast(extras).join(medians, group_cols, "left") if extra else medians
