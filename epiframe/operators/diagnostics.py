@@ -91,12 +91,18 @@ def best_models(metrics: DataFrame) -> DataFrame:
     return best_r2.unionByName(best_rmse).where(F.col("model").isNotNull())
 
 
+def _summary_with_range(df: DataFrame) -> DataFrame:
+    """Per model: rows, mean, exact median, min and max of the residual, the
+    plain aggregates riding along in the median's first pass."""
+    res = df.select("model", residual().alias("residual"))
+    extra = {"rows": F.count(F.lit(1)), "mean_residual": F.avg("residual"),
+             "_min": F.min("residual"), "_max": F.max("residual")}
+    return exact_median(res, ["model"], "residual", "median_residual", extra=extra)
+
+
 def residual_summary(df: DataFrame) -> DataFrame:
     """Per model: rows, mean and exact median of the residual."""
-    res = df.select("model", residual().alias("residual"))
-    extra = {"rows": F.count(F.lit(1)), "mean_residual": F.avg("residual")}
-    return exact_median(res, ["model"], "residual", "median_residual", extra=extra) \
-        .select("model", "rows", "mean_residual", "median_residual")
+    return _summary_with_range(df).select("model", "rows", "mean_residual", "median_residual")
 
 
 def approx_residual_median(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -107,16 +113,19 @@ def approx_residual_median(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
                  F.percentile_approx("r", 0.5, accuracy).alias("approx_median_residual")))
 
 
-def residual_histogram(df: DataFrame, bins: int = 30) -> DataFrame:
+def residual_histogram(df: DataFrame, bins: int = 30, ranges: DataFrame | None = None) -> DataFrame:
     """Per model: ``bins`` equal-width density bins over its own residual range.
 
     Bin of x = floor(bins * (x - lo) / (hi - lo)) + 1, the maximum in the last
     bin; a constant residual spans value -/+ 0.5. All bins are returned,
-    empty ones with count 0.
+    empty ones with count 0. ``ranges`` (model, rows, _min, _max), when
+    given, saves the pass that finds each model's range.
     """
     res = df.select("model", residual().alias("r"))
-    rng = (res.groupBy("model")
-           .agg(F.count(F.lit(1)).alias("rows"), F.min("r").alias("_min"), F.max("r").alias("_max"))
+    if ranges is None:
+        ranges = res.groupBy("model").agg(F.count(F.lit(1)).alias("rows"), F.min("r").alias("_min"),
+                                          F.max("r").alias("_max"))
+    rng = (ranges.select("model", "rows", "_min", "_max")
            .withColumn("lo", F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")))
            .withColumn("hi", F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")))
            .drop("_min", "_max"))
@@ -139,9 +148,9 @@ def residual_histogram(df: DataFrame, bins: int = 30) -> DataFrame:
 def error_distribution(df: DataFrame, bins: int = 30) -> DataFrame:
     """Histogram chart data: residual density bins with the model's mean and
     exact median residual on every row."""
-    hist = residual_histogram(df, bins)
-    summary = residual_summary(df).select("model", "mean_residual", "median_residual")
-    return (hist.join(summary, "model")
+    summary = _summary_with_range(df)
+    hist = residual_histogram(df, bins, ranges=summary)
+    return (hist.join(summary.select("model", "mean_residual", "median_residual"), "model")
             .select("model", "bin", "bin_start", "count", "density", "mean_residual", "median_residual"))
 
 
