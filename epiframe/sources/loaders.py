@@ -55,7 +55,7 @@ def write_by_partition(df: DataFrame, path: str, partition_col: str, tie_cols: l
     writer.parquet(path)
 
 
-def _for_dates(existing: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
+def rows_on_dates(existing: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
     """Rows of ``existing`` on the dates present in ``batch``.
 
     The batch's dates (one row per calendar day) are broadcast after a size
@@ -108,7 +108,7 @@ def load_county_feed(batch: DataFrame, tables: FeedTables) -> None:
     for path, schema in ((tables.valid, COUNTY_REPORT_SCHEMA), (tables.quarantine, QUARANTINE_SCHEMA)):
         existing = read_table_if_exists(spark, path, schema)
         if existing is not None:
-            seen = _for_dates(existing.select("record_id", "report_date"), records, "report_date")
+            seen = rows_on_dates(existing.select("record_id", "report_date"), records, "report_date")
             records = records.join(seen, ["record_id", "report_date"], "left_anti")
     staged = records.withColumn("status", feed_status()).checkpoint()
     write_by_partition(staged.where(F.col("status") == "valid").select(*cols), tables.valid,
@@ -151,7 +151,7 @@ def upsert_latest(batch: DataFrame, table: str) -> DataFrame:
     cand = latest_per_area_day(batch.where(is_valid()), LATEST_COLUMNS).select(*cols)
     existing = read_table_if_exists(spark, table, LATEST_SCHEMA)
     if existing is not None:
-        cand = latest_per_area_day(cand.unionByName(_for_dates(existing, cand, "report_date").select(*cols)),
+        cand = latest_per_area_day(cand.unionByName(rows_on_dates(existing, cand, "report_date").select(*cols)),
                                    LATEST_COLUMNS).select(*cols)
     staged = cand.checkpoint()
     write_by_partition(staged, table, "report_date", ["uid"], mode="overwrite")

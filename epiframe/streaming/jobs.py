@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.operators.ranking import top_k
 from epiframe.operators.sizing import bounded_broadcast
-from epiframe.sources.loaders import (FeedTables, _for_dates, load_county_feed, read_latest,
+from epiframe.sources.loaders import (FeedTables, rows_on_dates, load_county_feed, read_latest,
                                       read_table_if_exists, upsert_latest, write_by_partition)
 from epiframe.sources.tables import COUNTRY_SNAPSHOT_SCHEMA, COUNTY_REPORT_SCHEMA, MODEL_PREDICTION_SCHEMA
 
@@ -96,7 +96,7 @@ def merge_rankings(batch: DataFrame, table: str, k: int = 3) -> None:
     rows = batch.where(F.col("week_change").isNotNull()).select("snapshot_date", "country", "week_change")
     existing = read_table_if_exists(spark, table, RANKING_SCHEMA)
     if existing is not None:
-        rows = rows.unionByName(_for_dates(existing, rows, "snapshot_date")
+        rows = rows.unionByName(rows_on_dates(existing, rows, "snapshot_date")
                                 .select("snapshot_date", "country", "week_change"))
     rows = rows.distinct()
     ranked = top_k(rows, ["snapshot_date"], [F.col("week_change").desc(), F.col("country").asc()], k)
