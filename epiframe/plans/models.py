@@ -175,6 +175,7 @@ class StateForest:
     rmse: float
     r2: float | None
     largest_errors: DataFrame
+    test_states: int = 0
 
 
 def state_forest_fit(county_rows: DataFrame, seed: int = MODEL_SEED) -> StateForest:
@@ -196,7 +197,7 @@ def state_forest_fit(county_rows: DataFrame, seed: int = MODEL_SEED) -> StateFor
     top = (preds.orderBy(*order).limit(10)
            .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
            .select("rank", "province_state", "label", "prediction", "abs_error"))
-    return StateForest(preds, m["rmse"], m["r2"], top)
+    return StateForest(preds, m["rmse"], m["r2"], top, n_test)
 
 
 def state_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,6 +213,14 @@ def state_forest_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      F.lit(fit.r2).cast("double").alias("test_r2"))
 
 
+def state_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the state forest's number of test states, test RMSE and
+    test R-squared."""
+    fit = state_forest_fit(county_reports(spark, tables_dir))
+    return spark.createDataFrame([(fit.test_states, fit.rmse, fit.r2)],
+                                 "test_states bigint, test_rmse double, test_r2 double")
+
+
 # County hotspots -----------------------------------------------------------------
 
 @dataclass
@@ -219,6 +228,7 @@ class CountyHotspots:
     hotspots: DataFrame
     test_rmse: float
     preview: DataFrame
+    test_rows: int = 0
 
 
 def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_SEED) -> CountyHotspots:
@@ -240,7 +250,9 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
              .agg(F.count(F.lit(1)).alias("test_rows"), F.avg("prediction").alias("avg_predicted_confirmed"),
                   F.sum(err * err).alias("_sse"))
              .persist())
-    rmse = means.agg(F.sqrt(F.sum("_sse") / F.sum("test_rows"))).first()[0]
+    scores = means.agg(F.sqrt(F.sum("_sse") / F.sum("test_rows")).alias("rmse"),
+                       F.sum("test_rows").alias("rows")).first()
+    rmse, n_test = scores["rmse"], scores["rows"]
     order = [F.col("avg_predicted_confirmed").desc(), F.col("province_state").asc(), F.col("admin2").asc()]
     top = means.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -248,7 +260,7 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
                              "prediction").orderBy("record_id", "prediction").limit(10)
                .withColumn("row_no", F.row_number().over(Window.orderBy("record_id", "prediction"))))
     return CountyHotspots(ranked.select("rank", "province_state", "admin2", "test_rows",
-                                        "avg_predicted_confirmed"), rmse, preview)
+                                        "avg_predicted_confirmed"), rmse, preview, int(n_test or 0))
 
 
 def county_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +276,12 @@ def county_model_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
                               F.lit(fit.test_rmse).alias("test_rmse"))
 
 
+def county_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the county model's number of test rows and test RMSE."""
+    fit = county_hotspots_fit(county_reports(spark, tables_dir))
+    return spark.createDataFrame([(fit.test_rows, fit.test_rmse)], "test_rows bigint, test_rmse double")
+
+
 # Reference SQL (DuckDB dialect) ---------------------------------------------
 
 _COMPARE_CLEAN = f"""
@@ -339,4 +357,3 @@ ci AS (SELECT admin2, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, admin2) - 1 AS
 SELECT record_id, [lat, lon, CAST(si.i AS DOUBLE), CAST(ci.i AS DOUBLE), deaths] AS features, label
 FROM c JOIN si USING (province_state) JOIN ci USING (admin2)
 """
-

@@ -149,3 +149,21 @@ def test_seeded_forest_repeats_on_the_same_layout(spark, sf0001):
     a = sorted(map(tuple, models.fit_forest(spark, sf0001).collect()))
     b = sorted(map(tuple, models.fit_forest(spark, sf0001).collect()))
     assert a == b
+
+
+def test_state_forest_scores_match_its_predictions(spark, sf001):
+    scores = models.state_forest_scores(spark, sf001).first()
+    preds = models.state_forest(spark, sf001).collect()
+    assert scores["test_states"] == len(preds)
+    rmse = math.sqrt(sum(r["abs_error"] ** 2 for r in preds) / len(preds))
+    assert scores["test_rmse"] == pytest.approx(rmse)
+
+
+def test_county_model_scores_count_the_test_side(spark, sf0001):
+    from epiframe.operators import counties
+    from epiframe.operators.sampling import train_test_split
+    scores = models.county_model_scores(spark, sf0001).first()
+    clean = counties.clean_for_county_model(county_reports(spark, sf0001))
+    _, test = train_test_split(clean, seed=42)
+    assert scores["test_rows"] == test.count()
+    assert math.isfinite(scores["test_rmse"])
