@@ -57,3 +57,20 @@ def map_texts(df: DataFrame, text: str, keep: Sequence[str], added: str,
 
     selected = df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("__text"))
     return selected.mapInArrow(run, schema)
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole buckets from rows sorted by bucket."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        bucket = table["bucket"].to_numpy()
+        cut = int(np.searchsorted(bucket, bucket[-1]))
+        if cut:
+            yield table.slice(0, cut)
+        rest = table.slice(cut)
+    if rest is not None:
+        yield rest

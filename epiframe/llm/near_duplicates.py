@@ -21,12 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import distinct_sets, mix, shingles, text_buffer, words
 from epiframe.llm.components import connected_components
-from epiframe.llm.frames import checkpointed, map_texts, read_table
+from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_buckets
 
 REGISTERS = 100
 BASE, RATE, HIGHEST = 1.001, 20.0, 65535
@@ -87,23 +87,6 @@ def _may_reach(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right:
     return slope >= 0
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of whole buckets from rows sorted by bucket."""
-    rest = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        bucket = table["bucket"].to_numpy()
-        cut = int(np.searchsorted(bucket, bucket[-1]))
-        if cut:
-            yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest is not None:
-        yield rest
-
-
 def _candidates(members: DataFrame, percent: int, rows: int, best_only: bool) -> DataFrame:
     """Pairs (left, right, same) of a bucket in different groups that may be alike.
 
@@ -113,7 +96,7 @@ def _candidates(members: DataFrame, percent: int, rows: int, best_only: bool) ->
     lowest = percent / 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
+        for table in whole_buckets(batches):
             table = table.combine_chunks()
             bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
             mixed, band = table["mixed"].to_numpy(), table["band"].to_numpy()
@@ -141,7 +124,8 @@ def _candidates(members: DataFrame, percent: int, rows: int, best_only: bool) ->
                     order = np.lexsort((left, -same, right))
                     order = order[np.concatenate([[True], right[order][1:] != right[order][:-1]])[: len(order)]]
                 else:
-                    bands = equal[:, : REGISTERS // rows * rows].reshape(len(equal), REGISTERS // rows, rows).all(axis=2)
+                    whole = equal[:, : REGISTERS // rows * rows]
+                    bands = whole.reshape(len(equal), REGISTERS // rows, rows).all(axis=2)
                     order = np.flatnonzero(bands.argmax(axis=1) == band[right])
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(left[order])).combine_chunks(),
@@ -149,7 +133,7 @@ def _candidates(members: DataFrame, percent: int, rows: int, best_only: bool) ->
                      pa.array(same[order].astype(np.int32))], names=["left", "right", "same"])
                 at = to
 
-    spread = (members.repartition("bucket").sortWithinPartitions("bucket", "set_key"))
+    spread = members.repartition("bucket").sortWithinPartitions("bucket", "set_key")
     return spread.mapInArrow(run, "left binary, right binary, same int")
 
 
@@ -239,11 +223,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
             .withColumn("component_id", F.when(F.col("set_key").isNull(), F.col("__key"))
                         .otherwise(F.col("component_id")))
             .select(F.col("__key").alias(key), "n_shingles", "set_key", "component_id",
-                    _same(F.col("__key"), F.col("component_id")).alias("kept")))
-
-
-def _same(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)
+                    F.col("__key").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
