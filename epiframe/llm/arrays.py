@@ -83,14 +83,19 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(pow(_BASE, -1, 1 << 64))
 
 
-def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums s and factors f such that (s[j] - s[i]) * f[i] hashes data[i:j]."""
-    forward, back = _powers(max(SLICE_BYTES.bit_length(), len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * forward[: len(data)], out=sums[1:])
+def running_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums s and factors f such that (s[j] - s[i]) * f[i] hashes values[i:j]."""
+    forward, back = _powers(max(SLICE_BYTES.bit_length(), len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * forward[: len(values)], out=sums[1:])
     return sums, back
 
 
+def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """running_sums of bytes."""
+    return running_sums(_BYTE_VALUES[data])
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """Word hashes of the texts, after lower-casing A-Z unless lower is False."""
     if lower:

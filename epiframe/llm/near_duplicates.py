@@ -9,10 +9,10 @@ Documents with equal sets form one class. Classes that share all registers of
 a band meet in a bucket; a likelihood test on all registers and both set sizes
 drops the pairs that are surely too different. What is left is confirmed on
 the whole sets in two rounds: first each class with its most similar partner,
-which joins nearly all groups, then every pair of a bucket whose members are
-still in different groups. No link between groups is skipped, while a group
-of n alike classes costs about n comparisons of sets, not n * n. Large buckets
-are dealt out in blocks.
+which joins nearly all groups; then the sets of members that may still link
+two groups are brought to their buckets and compared there. No link between
+groups is skipped, yet a bucket never gives more links than it has members.
+Large buckets are dealt out in blocks.
 """
 
 from __future__ import annotations
@@ -87,68 +87,116 @@ def _may_reach(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right:
     return slope >= 0
 
 
-def _candidates(members: DataFrame, percent: int, rows: int, best_only: bool) -> DataFrame:
-    """Pairs (left, right, same) of a bucket in different groups that may be alike.
-
-    With best_only each class keeps one pair a bucket, with the earlier member
-    sharing most registers; else each pair appears in its first shared band.
-    """
+def _pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows (left, right) of a bucket in different groups that may be alike, and
+    how many registers they share; about 50,000 pairs are looked at together."""
     lowest = percent / 100
+    bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
+    mixed, sizes = table["mixed"].to_numpy(), table["n_shingles"].to_numpy().astype(float)
+    joined, _ = text_buffer(table["registers"].combine_chunks().cast(pa.large_binary()))
+    sketch = joined.view(np.uint16).reshape(-1, REGISTERS)
+    group = np.unique(np.array(table["part"].to_pylist(), object), return_inverse=True)[1]
+    first = np.searchsorted(bucket, bucket)
+    earlier, at = np.arange(len(bucket)) - first, 0
+    while at < len(bucket):
+        to = max(at + 1, int(np.searchsorted(np.cumsum(earlier[at:]), 50_000)) + at)
+        right = np.repeat(np.arange(at, to), earlier[at:to])
+        left = np.arange(len(right)) - np.repeat(
+            np.cumsum(earlier[at:to]) - earlier[at:to], earlier[at:to]) + first[right]
+        fits = ((group[left] != group[right]) & (mixed[right] == (block[left] != block[right]))
+                & (np.minimum(sizes[left], sizes[right]) >= lowest * np.maximum(sizes[left], sizes[right])))
+        left, right = left[fits], right[fits]
+        a, b = sketch[left], sketch[right]
+        fits = _may_reach(a, b, sizes[left], sizes[right], lowest - MARGIN)
+        yield left[fits], right[fits], (a == b)[fits].sum(axis=1)
+        at = to
+
+
+def _by_bucket(members: DataFrame) -> DataFrame:
+    return members.repartition("bucket").sortWithinPartitions("bucket", "set_key")
+
+
+def _closest(members: DataFrame, percent: int) -> DataFrame:
+    """Each class with its most similar partner (left, right) by shared registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
-            table = table.combine_chunks()
-            bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
-            mixed, band = table["mixed"].to_numpy(), table["band"].to_numpy()
-            sizes = table["n_shingles"].to_numpy().astype(float)
-            joined, _ = text_buffer(table["registers"].combine_chunks().cast(pa.large_binary()))
-            sketch = joined.view(np.uint16).reshape(-1, REGISTERS)
-            group = np.unique(np.array(table["part"].to_pylist(), object), return_inverse=True)[1]
-            first = np.searchsorted(bucket, bucket)
-            keys = table["set_key"]
-            earlier = np.arange(len(bucket)) - first
-            at = 0
-            while at < len(bucket):  # about 50,000 pairs at a time
-                to = max(at + 1, int(np.searchsorted(np.cumsum(earlier[at:]), 50_000)) + at)
-                right = np.repeat(np.arange(at, to), earlier[at:to])
-                left = np.arange(len(right)) - np.repeat(
-                    np.cumsum(earlier[at:to]) - earlier[at:to], earlier[at:to]) + first[right]
-                fits = ((group[left] != group[right]) & (mixed[right] == (block[left] != block[right]))
-                        & (np.minimum(sizes[left], sizes[right]) >= lowest * np.maximum(sizes[left], sizes[right])))
-                left, right = left[fits], right[fits]
-                a, b = sketch[left], sketch[right]
-                fits = _may_reach(a, b, sizes[left], sizes[right], lowest - MARGIN)
-                left, right, equal = left[fits], right[fits], (a == b)[fits]
-                same = equal.sum(axis=1)
-                if best_only:
-                    order = np.lexsort((left, -same, right))
-                    order = order[np.concatenate([[True], right[order][1:] != right[order][:-1]])[: len(order)]]
-                else:
-                    whole = equal[:, : REGISTERS // rows * rows]
-                    bands = whole.reshape(len(equal), REGISTERS // rows, rows).all(axis=2)
-                    order = np.flatnonzero(bands.argmax(axis=1) == band[right])
+            keys = table["set_key"].combine_chunks()
+            for left, right, same in _pairs(table, percent):
+                order = np.lexsort((left, -same, right))
+                order = order[np.diff(right[order], prepend=-1) != 0]
                 yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(left[order])).combine_chunks(),
-                     keys.take(pa.array(right[order])).combine_chunks(),
+                    [keys.take(pa.array(left[order])), keys.take(pa.array(right[order])),
                      pa.array(same[order].astype(np.int32))], names=["left", "right", "same"])
-                at = to
 
-    spread = members.repartition("bucket").sortWithinPartitions("bucket", "set_key")
-    return spread.mapInArrow(run, "left binary, right binary, same int")
+    found = _by_bucket(members).mapInArrow(run, "left binary, right binary, same int")
+    return (found.groupBy("right").agg(F.max(F.struct("same", "left")).alias("top"))
+            .select(F.col("top.left").alias("left"), "right"))
+
+
+def _undecided(members: DataFrame, percent: int) -> DataFrame:
+    """Members that may be alike to one of another group in their bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            chosen = np.zeros(len(table), bool)
+            for left, right, _ in _pairs(table, percent):
+                chosen[left] = chosen[right] = True
+            yield from table.filter(pa.array(chosen)).to_batches()
+
+    return _by_bucket(members).mapInArrow(run, members.schema)
+
+
+def _links_within(members: DataFrame, percent: int) -> DataFrame:
+    """Links (left, right) that join the groups of a bucket, checked on whole sets.
+
+    Pairs that earlier links have joined already need no check, so a bucket
+    gives fewer links than it has members.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            keys, parts = table["set_key"].to_pylist(), table["part"].to_pylist()
+            sets: dict[int, frozenset[int]] = {}
+            root = {p: p for p in parts}
+            links = []
+
+            def top(part: bytes, root: dict = root) -> bytes:
+                while root[part] != part:
+                    root[part] = part = root[root[part]]
+                return part
+
+            for left, right, same in _pairs(table, percent):
+                for k in np.argsort(-same, kind="stable"):
+                    i, j = int(left[k]), int(right[k])
+                    one, other = top(parts[i]), top(parts[j])
+                    if one == other:
+                        continue
+                    for row in (i, j):
+                        if row not in sets:
+                            sets[row] = frozenset(table["items"][row].values.to_numpy().tolist())
+                    common = len(sets[i] & sets[j])
+                    if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                        root[max(one, other)] = min(one, other)
+                        links.append((keys[i], keys[j]))
+            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.binary()),
+                                              pa.array([b for _, b in links], pa.binary())], names=["left", "right"])
+
+    return _by_bucket(members).mapInArrow(run, "left binary, right binary")
 
 
 def _members(classes: DataFrame, rows: int) -> DataFrame:
     """Classes in buckets of two and more, by block where a bucket is large."""
     bands = F.array(*(F.xxhash64(F.substring("registers", 2 * rows * i + 1, 2 * rows), F.lit(i))
                       for i in range(REGISTERS // rows)))
-    placed = classes.select("set_key", F.posexplode(bands).alias("band", "slot"))
+    placed = classes.select("set_key", F.explode(bands).alias("slot"))
     shared = placed.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = (placed.join(shared, "slot")
               .withColumn("block", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
     return placed.select(
-        "set_key", "band", "block", (F.col("block") != F.col("other")).alias("mixed"),
+        "set_key", "block", (F.col("block") != F.col("other")).alias("mixed"),
         F.xxhash64("slot", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
 
 
@@ -189,9 +237,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     details = classes.join(members.select("set_key").distinct(), "set_key")
     placed = checkpointed(members.join(details.select("set_key", "n_shingles", "registers"), "set_key"))
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """Whole sets of the classes in some pairs, read from one text of each."""
-        named = pairs.select(F.explode(F.array("left", "right")).alias("set_key")).distinct()
+    def sets_of(named: DataFrame) -> DataFrame:
+        """Whole sets of some distinct classes, read from one text of each."""
         needed = named.join(details.select("set_key", "first_key"), "set_key")
         texts = rows_of.join(needed.select("first_key").distinct(),
                              F.col("__key").eqNullSafe(F.col("first_key")), "left_semi")
@@ -204,15 +251,15 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
         return found.join(named, "set_key", "left_semi").dropDuplicates(["set_key"])
 
     alone = placed.withColumn("part", F.col("set_key"))
-    best = checkpointed(_candidates(alone, percent, rows, best_only=True)
-                        .groupBy("right").agg(F.max(F.struct("same", "left")).alias("top"))
-                        .select(F.col("top.left").alias("left"), "right"))
-    links = checkpointed(_confirmed(best, sets_of(best), percent))
+    best = checkpointed(_closest(alone, percent))
+    paired = best.select(F.explode(F.array("left", "right")).alias("set_key")).distinct()
+    links = checkpointed(_confirmed(best, sets_of(paired), percent))
     groups = connected_components(links, "left", "right")
     parts = placed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     parts = parts.withColumn("part", F.coalesce("component", "set_key")).drop("component")
-    rest = checkpointed(_candidates(parts, percent, rows, best_only=False).select("left", "right").distinct())
-    more = checkpointed(_confirmed(rest, sets_of(rest), percent))
+    open_members = checkpointed(_undecided(parts, percent))
+    more = checkpointed(_links_within(
+        open_members.join(sets_of(open_members.select("set_key").distinct()), "set_key"), percent))
     groups = connected_components(links.unionByName(more), "left", "right")
     named = (classes.select("set_key", "first_key")
              .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
