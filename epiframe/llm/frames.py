@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiframe.llm.arrays import slices, text_buffer
-from epiframe.session import checkpoint_root
+from epiframe.session import checkpoint_root, run_folder
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """`df` as a Parquet table in a new folder under the shared checkpoint folder.
+
+    For tables read more than once with different columns; the folder stays.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def map_texts(df: DataFrame, text: str, keep: Sequence[str], added: str,
               compute: Callable[[pa.Array], Sequence[pa.Array]]) -> DataFrame:
     """Columns `keep` of every row plus the columns that `compute` makes from its text.

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import Words, mix, slices, text_buffer, words
-from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_buckets
+from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_buckets, written
+from epiframe.operators.sizing import bounded_broadcast
 
 COUNT_BITS = 16
 FEWEST_WORDS = 5
@@ -164,20 +165,20 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     base = base.withColumn("text_hash", F.xxhash64("__body"))
     counts = _counts(base, "__body")
     kind = "array<struct<line: int, set_key: long, size: int, bits: long, prefix: array<long>>>"
-    lines = checkpointed(
+    lines = written(
         map_texts(base, "__body", ["doc", "text_hash"], f"lines {kind}",
                   lambda texts: [_line_table(texts, counts, fewest, percent)])
-        .select("doc", "text_hash", F.inline("lines")))
+        .select("doc", "text_hash", F.inline("lines")), "repeated_lines")
     firsts = lines.groupBy("set_key").agg(F.min(F.struct("doc", "text_hash", "line", "size", "bits", "prefix")).alias("f"))
-    classes = checkpointed(firsts.select("set_key", "f.*"))
+    classes = written(firsts.select("set_key", "f.*"), "repeated_lines")
     tokens = classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits",
                             F.posexplode("prefix").alias("place", "token"))
     often = tokens.groupBy("token").agg(F.count("*").alias("n")).where(f"n > {BLOCK}")
     blocks = F.coalesce(F.ceil(F.col("n") / BLOCK).cast("int"), F.lit(1))
-    members = (tokens.join(often, "token", "left").withColumn("block", F.pmod("set_key", blocks).cast("int"))
+    members = (tokens.join(bounded_broadcast(often), "token", "left").withColumn("block", F.pmod("set_key", blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("doc", "line", "set_key", "size", "bits", "place", "block",
-                       (F.col("block") != F.col("other")).alias("mixed"), F.lit(True).alias("is_open"),
+                       (F.col("block") != F.col("other")).alias("mixed"),
                        F.when(blocks == 1, F.col("token")).otherwise(
                            F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other"))).alias("bucket")))
 
@@ -207,14 +208,17 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
         alike = 100 * common >= percent * (F.size("a") + F.size("b") - common)
         return joined.where(alike).select(F.col("later").alias("set_key")).distinct()
 
-    closest = checkpointed(_candidates(members, percent, best_only=True)
+    closest = checkpointed(_candidates(members.withColumn("is_open", F.lit(True)), percent, best_only=True)
                            .groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("best"))
                            .select("best.earlier", "later"))
     gone = checkpointed(confirmed(closest))
     still = closest.join(gone, F.col("later") == F.col("set_key"), "left_anti").select(F.col("later").alias("set_key"))
-    left = members.drop("is_open").join(still.withColumn("is_open", F.lit(True)), "set_key", "left")
-    rest = checkpointed(_candidates(left.withColumn("is_open", F.coalesce("is_open", F.lit(False))), percent,
-                                    best_only=False).select("earlier", "later").distinct())
+    still = bounded_broadcast(checkpointed(still))
+    shared = bounded_broadcast(members.join(still, "set_key", "left_semi").select("bucket").distinct())
+    left = (members.join(shared, "bucket", "left_semi")
+            .join(still.withColumn("is_open", F.lit(True)), "set_key", "left")
+            .withColumn("is_open", F.coalesce("is_open", F.lit(False))))
+    rest = checkpointed(_candidates(left, percent, best_only=False).select("earlier", "later").distinct())
     gone = gone.unionAll(confirmed(rest))
     kept = (classes.select("set_key", "doc", "text_hash", "line").join(gone, "set_key", "left_anti")
             .withColumnsRenamed({"set_key": "k", "doc": "d", "text_hash": "h", "line": "l"}))
