@@ -16,12 +16,14 @@ block goes to all executors and meets all documents in one scan.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from epiframe.llm.arrays import shingles, text_buffer, words
 from epiframe.llm.frames import map_texts, read_table
@@ -108,6 +110,25 @@ class ItemIndex:
         return out
 
 
+def _scans(items: DataFrame, item_key: str, item_text: str, size: int, share: float
+           ) -> list[Callable[[DataFrame, str, list[str]], DataFrame]]:
+    """One function per block of items; it adds their matches as `__found`."""
+    wanted = (items.select(F.col(item_key).alias("key"), F.col(item_text).alias("body"))
+              .where("body is not null").distinct())
+    key_type = wanted.schema["key"].dataType
+    blocks = max(1, -(-wanted.count() // ITEMS_PER_BLOCK))
+    found = pa.list_(pa.struct([("item", to_arrow_type(key_type)), ("containment", pa.float64())]))
+
+    def scan(block: int) -> Callable[[DataFrame, str, list[str]], DataFrame]:
+        rows = wanted.where(F.pmod(F.xxhash64("key", "body"), F.lit(blocks)) == block).collect()
+        index = ItemIndex([(r.key, r.body) for r in sorted(rows, key=lambda r: (str(r.key), r.body))], size)
+        return lambda df, text, keep: map_texts(
+            df, text, keep, f"__found array<struct<item: {key_type.simpleString()}, containment: double>>",
+            lambda texts: [pa.array(index.matches(texts, share), found)])
+
+    return [scan(b) for b in range(blocks)]
+
+
 def find_items(df: DataFrame, items: DataFrame, keep: list[str], text: str = "text",
                item_key: str = "item_id", item_text: str = "text", size: int = 5,
                share: float = 0.8) -> DataFrame:
@@ -118,25 +139,21 @@ def find_items(df: DataFrame, items: DataFrame, keep: list[str], text: str = "te
     that is one shingle and is found only in a text that is the same; items
     and texts without words match nothing. Items with equal rows count once.
     """
-    wanted = (items.select(F.col(item_key).alias("key"), F.col(item_text).alias("body"))
-              .where("body is not null").distinct())
-    item_type = wanted.schema["key"].dataType.simpleString()
-    blocks = -(-wanted.count() // ITEMS_PER_BLOCK)
-
-    def scan(block: int) -> DataFrame:
-        rows = wanted.where(F.pmod(F.xxhash64("key", "body"), F.lit(max(1, blocks))) == block).collect()
-        index = ItemIndex([(r.key, r.body) for r in sorted(rows, key=lambda r: (str(r.key), r.body))], size)
-        found = pa.list_(pa.struct([("item", pa.infer_type([r.key for r in rows]) if rows else pa.int64()),
-                                    ("containment", pa.float64())]))
-        return map_texts(df, text, keep, f"__found array<struct<item: {item_type}, containment: double>>",
-                         lambda texts: [pa.array(index.matches(texts, share), found)])
-
-    every = reduce(DataFrame.unionAll, [scan(b) for b in range(max(1, blocks))])
+    scans = _scans(items, item_key, item_text, size, share)
+    every = reduce(DataFrame.unionAll, [scan(df, text, keep) for scan in scans])
     others = [c for c in keep if c not in ("item_id", "containment")]
     return (every.where(F.size("__found") > 0).select(*others, F.explode("__found").alias("hit"))
             .select(*others, F.col("hit.item").alias("item_id"), F.col("hit.containment").alias("containment")))
 
 
+def without_items(df: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id",
+                  item_text: str = "text", size: int = 5, share: float = 0.8) -> DataFrame:
+    """Rows of `df` in which find_items finds nothing."""
+    for scan in _scans(items, item_key, item_text, size, share):
+        df = scan(df, text, df.columns).where(F.size("__found") == 0).drop("__found")
+    return df
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return find_items(read_table(spark, tables_dir, "documents"),

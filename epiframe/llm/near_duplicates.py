@@ -273,6 +273,24 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
                     F.col("__key").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def without_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
+                            size: int = 5, percent: int = 80) -> DataFrame:
+    """Rows of `df` less all but the first of each near-duplicate group.
+
+    Of rows equal in key and words one stays. Texts without words all stay,
+    but for rows with the same key.
+    """
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [set_keys(shingle_sets(texts, size))]
+
+    gone = (near_duplicate_groups(df, key, text, size, percent).where("not kept")
+            .select(F.col(key).alias("__gone"), F.col("set_key").alias("__its_set")).distinct())
+    named = map_texts(df, text, df.columns, "__set binary", compute)
+    same = F.col(key).eqNullSafe(F.col("__gone")) & (F.col("__set") == F.col("__its_set"))
+    return named.join(gone, same, "left_anti").dropDuplicates([key, "__set"]).drop("__set")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, 85 hundredths alike."""
     documents = read_table(spark, tables_dir, "documents")

@@ -131,6 +131,15 @@ def score(df: DataFrame, model: QualityModel, keep: list[str], text: str = "text
     return map_texts(df, text, keep, "score double, predicted int", compute)
 
 
+def good_texts(df: DataFrame, model: QualityModel, text: str = "text", threshold: float = KEEP_FROM) -> DataFrame:
+    """Rows of `df` whose text scores `threshold` or more."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(quality_of(model, texts) >= threshold)]
+
+    return map_texts(df, text, df.columns, "__good boolean", compute).where("__good").drop("__good")
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from labels outside the held-out quarter."""
     documents = read_table(spark, tables_dir, "documents")

@@ -229,19 +229,22 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
             .withColumnRenamed("doc", key))
 
 
-def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
+def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", count: str = "n_chars",
                            fewest: int = FEWEST_WORDS, percent: int = PERCENT) -> DataFrame:
     """`df` with repeated lines cut from its texts; see repeated_lines.
 
     A text of which no word is left leaves with its row; texts that had no
-    words before stay.
+    words before stay. A column `count`, if any, gets the cut text's length.
     """
     found = repeated_lines(df, key, text, fewest, percent).withColumnsRenamed({key: "__doc", "text_hash": "__hash"})
     joined = df.join(found.withColumnRenamed("removed", "__removed"),
                      F.col(key).cast("long").eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__hash")), "left")
     kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("__removed", i)), "\n")
     cut = joined.withColumn(text, F.when(F.col("__removed").isNull(), F.col(text)).otherwise(kept))
-    return cut.where(F.col("__removed").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(df.columns)
+    cut = cut.where(F.col("__removed").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]"))
+    if count in df.columns:
+        cut = cut.withColumn(count, F.when(F.col("__removed").isNull(), F.col(count)).otherwise(F.length(text)))
+    return cut.select(df.columns)
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
