@@ -4,8 +4,9 @@ An exact set-similarity join on the lines' distinct words. Words are ordered
 from rare to frequent by counts over the whole corpus; two lines that are
 alike must share a word among the first few of that order (prefix filter), far
 enough to the front (positional filter), and be of similar length. Lines with
-equal word sets are one class before the join. A 64-bit map of each word set
-drops, without losing any match, the pairs that differ in too many bits.
+equal word sets are one class before the join. A 64-bit map of each word set,
+in which every word flips one bit, drops the pairs that differ in more bits
+than alike sets can differ in words.
 
 Candidates are verified on the whole word sets in two rounds: first every line
 with the closest earlier line, then, for lines without a match so far, every
@@ -82,7 +83,7 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(np.append(starts, len(line)))
     keys = np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)
-    bits = (np.bitwise_or.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts)
+    bits = (np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts)
             if len(starts) else np.zeros(0, np.uint64))
     chosen = size >= fewest
     starts, size, keys, bits = starts[chosen], size[chosen], keys[chosen], bits[chosen]
@@ -186,7 +187,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
         """Later classes of the pairs whose whole word sets are alike."""
         named = pairs.select(F.explode(F.array("earlier", "later")).alias("set_key")).distinct()
         holders = classes.join(named, "set_key", "left_semi").select("doc", "text_hash").distinct()
-        texts = base.join(holders.withColumnsRenamed({"doc": "d", "text_hash": "h"}),
+        texts = base.join(bounded_broadcast(holders.withColumnsRenamed({"doc": "d", "text_hash": "h"})),
                           F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left_semi")
 
         def compute(batch: pa.Array) -> list[pa.Array]:
