@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from epiframe.llm.frames import checkpointed, read_table, whole_buckets
 
@@ -104,7 +104,7 @@ def nearest(df: DataFrame, is_query: str, key: str = "vec_id", vector: str = "em
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array((near[0] * width + near[1]).astype(np.int32))], names=placed_type.names)
 
-    placed_type = StructType(rows.schema.fields).add("cell", IntegerType())
+    placed_type = StructType([*rows.schema.fields, StructField("cell", IntegerType())])
     placed = checkpointed(rows.mapInArrow(place, placed_type))
     same = Window.partitionBy("v").orderBy("id")
     indexed = placed.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1)
