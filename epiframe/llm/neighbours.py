@@ -3,8 +3,10 @@
 Vectors are cut in two halves, each half is quantised by its own centroids,
 and a vector lies in the cell of its pair of centroids. A query visits cells
 in the order of the summed inner products of its halves with the centroids,
-taken from a heap, until they hold enough vectors; those are ranked by their
-exact inner product.
+taken from a heap, until they hold a given share of all vectors; those are
+ranked by their exact inner product. Embeddings without clear clusters need a
+large share for a recall of nine tenths; for well clustered ones a small share
+does, and makes the search as much cheaper.
 
 The centroids are fitted on a bounded sample; every vector is indexed. Cells
 are dealt out over tasks, a large one in blocks. Of equal vectors only the
@@ -25,8 +27,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from epiframe.llm.frames import checkpointed, read_table, whole_buckets
 
 SAMPLE = 20_000
-CENTROIDS = 24
-VISITED = 6000
+CENTROIDS = 16
+SHARE = 0.6
 BLOCK = 4000
 
 
@@ -74,7 +76,7 @@ def exact_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def nearest(df: DataFrame, is_query: str, key: str = "vec_id", vector: str = "embedding", count: int = 20,
-            visited: int = VISITED, centroids: int = CENTROIDS, sample: int = SAMPLE) -> DataFrame:
+            share: float = SHARE, centroids: int = CENTROIDS, sample: int = SAMPLE) -> DataFrame:
     """The `count` nearest rows of every query row: query_id, rank, vec_id, score.
 
     `is_query` is a condition on the rows. Candidates are all rows with another
@@ -113,11 +115,12 @@ def nearest(df: DataFrame, is_query: str, key: str = "vec_id", vector: str = "em
     for row in indexed.groupBy("cell").count().collect():
         sizes[row.cell] = row["count"]
     blocks = np.maximum(1, -(-sizes // BLOCK))
+    enough = max(count + 1, int(np.ceil(share * sizes.sum())))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = _matrix(batch.column(1))
-            cells = [visit_order(centres[0] @ q[:half], centres[1] @ q[half:], sizes, visited) for q in v]
+            cells = [visit_order(centres[0] @ q[:half], centres[1] @ q[half:], sizes, enough) for q in v]
             targets = [[cell * 2**31 + b for cell in own for b in range(blocks[cell])] for own in cells]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(targets, pa.list_(pa.int64()))], names=["id", "v", "to"])
