@@ -18,12 +18,13 @@ _FRACTIONAL = {"float": T.FloatType(), "double": T.DoubleType()}
 def lenient_cast(c: Column, source: T.DataType, target: str) -> Column:
     """Cast that yields NULL instead of failing on bad input.
 
-    Text becomes an integer through a double, so ``'12.7'`` gives 12 and
-    ``'abc'`` gives NULL.
+    Text that is no whole number becomes an integer through a double, so
+    ``'12.7'`` gives 12 and ``'abc'`` gives NULL.
     """
     if target in _INTEGRAL:
         if isinstance(source, T.StringType):
-            return c.try_cast(T.DoubleType()).try_cast(_INTEGRAL[target])
+            whole = _INTEGRAL[target]
+            return F.coalesce(c.try_cast(whole), c.try_cast(T.DoubleType()).try_cast(whole))
         return c.try_cast(_INTEGRAL[target])
     if target in _FRACTIONAL:
         return c.try_cast(_FRACTIONAL[target])

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.session import checkpoint_root
+
 
 def top_one(df: DataFrame, group_cols: Sequence[str], measure: str,
             label_cols: Sequence[str], largest: bool = True) -> DataFrame:
@@ -50,6 +52,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
     so that positions stay fixed when a task is retried.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())

@@ -17,7 +17,8 @@ from epiframe.streaming import jobs
 
 
 def _source(tables_dir: str, table: str) -> jobs.StreamSource:
-    return jobs.StreamSource(path=tables_dir, fmt="parquet", glob=f"{table}.parquet")
+    # The pattern makes a single file and a folder of part files alike to the stream.
+    return jobs.StreamSource(path=f"{tables_dir}/{table}.parque[t]", fmt="parquet")
 
 
 def county_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

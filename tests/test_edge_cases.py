@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions import fatality_rate, format_fixed, round_measure, seeded_uniform
 from epiframe.operators import diagnostics, quantiles, snapshots
+from epiframe.operators.cleaning import cast_columns
 from epiframe.operators.features import index_categories
 from epiframe.operators.ranking import global_row_number
 from epiframe.operators.sampling import sample_per_group
@@ -147,7 +148,6 @@ def test_seeded_uniform_depends_on_seed_and_key_only(spark):
 
 
 def test_text_to_integer_truncates_and_bad_text_is_null(spark):
-    from epiframe.operators.cleaning import cast_columns
     df = spark.createDataFrame([("12",), ("12.7",), ("abc",)], "n string")
     assert [r[0] for r in cast_columns(df, {"n": "int"}).collect()] == [12, 12, None]
 
@@ -234,3 +234,8 @@ def test_leaders_with_k_rank_countries_once(spark):
     got = [(r["rank"], r["country"], r["confirmed"]) for r in
            snapshots.most_confirmed(df, k=3).orderBy("rank").collect()]
     assert got == [(1, "c", 9), (2, "a", 5), (3, "b", 5)]
+
+
+def test_text_longs_keep_all_digits(spark):
+    df = spark.createDataFrame([("9007199254740993",), ("12.7",), ("abc",)], "n string")
+    assert [r.n for r in cast_columns(df, {"n": "long"}).collect()] == [9007199254740993, 12, None]

@@ -107,3 +107,10 @@ def test_county_feed_streams_csv_landing_files(spark, sf0001, scratch):
     jobs.county_feed_stream(spark, source, tables, os.path.join(scratch, "ckpt")).awaitTermination()
     got = spark.read.schema(COUNTY_REPORT_SCHEMA).parquet(tables.valid)
     assert_same_rows(got, sf0001, streams.COUNTY_FEED_STREAM_SQL)
+
+
+def test_streams_read_tables_of_several_part_files(spark, sf0001, scratch):
+    table = spark.read.parquet(f"{sf0001}/model_predictions.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/model_predictions.parquet")
+    found = streams.stream_model_metrics(spark, scratch)
+    assert found.count() == table.select("model").distinct().count()
