@@ -8,6 +8,11 @@ unseen word made of usual pieces costs less than a random one. Piece
 probabilities start from the vocabulary's own scores and follow the pieces of
 the distinct training words.
 
+There is one such model of all training texts and one of each language that
+holds a hundredth of them or more. A text's probability is the mean of what
+these models give it, so its own language is never asked for. Within a text,
+words that came before become likelier.
+
 Documents are dealt out in blocks. A block asks for the words it holds, each
 once, and gets their probabilities from the table of all words, which never
 has to fit in one place.
@@ -16,20 +21,34 @@ has to fit in one place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.arrays import Words, text_buffer, words
+from epiframe.llm.arrays import Words, slices, text_buffer, words
 from epiframe.llm.frames import in_fold, read_table, written
 from epiframe.llm.pieces import Pieces, load_pieces, segment, text_words
 
 BLOCK_CHARS = 16_000_000
-DISCOUNT = 0.75
 PASSES = 3  # re-estimates of the pieces' probabilities
 PRIOR = 100.0  # pieces' own scores count as much as so many pieces of words
+STOP = 0.25  # chance that a word ends after a piece
+LEAST_SHARE = 0.01  # of the training characters, for a language to have its own model
+MEMORY = 2000.0  # the model counts as much as so many earlier words of the text
+
+
+class Model(NamedTuple):
+    """Figures of one model: training tokens, texts, discount, mass of the lattice."""
+
+    total: int
+    ends: int
+    discount: float
+    mass: float
+    pieces: Pieces
 
 
 def _spelled(found: Words, first: np.ndarray) -> pa.Array:
@@ -38,84 +57,149 @@ def _spelled(found: Words, first: np.ndarray) -> pa.Array:
                      zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True)], pa.binary())
 
 
-def _word_rows(docs: DataFrame) -> DataFrame:
-    """(hash, word, n) of the distinct words of each batch; n counts training texts only."""
+def _word_rows(docs: DataFrame, models: int) -> DataFrame:
+    """(hash, word, n0, n1, ...) of the distinct words of each batch.
+
+    n0 counts the training texts, each further column those of one language.
+    """
+    names = [f"n{i}" for i in range(models)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
             found = words(data, offsets)
-            learns = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(found.offsets))
+            learns, kind = (np.repeat(batch.column(i).to_numpy(zero_copy_only=False), np.diff(found.offsets))
+                            for i in (1, 2))
             hashes, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+            counts = [np.bincount(which[learns & ((kind == i) | (i == 0))], minlength=len(hashes))
+                      for i in range(models)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), _spelled(found, first),
-                 pa.array(np.bincount(which, weights=learns, minlength=len(hashes)).astype(np.int64))],
-                names=["hash", "word", "n"])
+                [pa.array(hashes.view(np.int64)), _spelled(found, first), *map(pa.array, counts)],
+                names=["hash", "word", *names])
 
-    return docs.select("text", "learns").mapInArrow(run, "hash long, word binary, n long")
+    return docs.select("text", "learns", "kind").mapInArrow(
+        run, "hash long, word binary, " + ", ".join(f"{n} long" for n in names))
 
 
-def _piece_scores(vocabulary: DataFrame, pieces: Pieces) -> np.ndarray:
-    """Log probability of each piece, from the best spelling of every training word."""
+def _piece_scores(vocabulary: DataFrame, pieces: Pieces, models: int) -> list[np.ndarray]:
+    """Log probability of each piece in each model, from the best spelling of its training words.
+
+    Pieces that open a word and those that go on with it share out one each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(pieces.scores), np.int64)
+        total = np.zeros((models, len(pieces.scores)), np.int64)
         for batch in batches:
             found = text_words(pieces, batch.column(0).cast(pa.string()))
             best = segment(pieces, found.points, found.starts, found.ends)
-            times = np.bincount(found.which, minlength=len(best.counts))
-            total += np.bincount(best.numbers, np.repeat(times, best.counts), len(total)).astype(np.int64)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
-
-    rows = (vocabulary.where("n > 0").select("word").mapInArrow(run, "piece long, n long")
-            .groupBy("piece").agg(F.sum("n").alias("n")).toArrow())
+            parts = np.diff(found.offsets)
+            for i in range(models):
+                holds = np.repeat(batch.column(1 + i).to_numpy() > 0, parts)
+                times = np.bincount(found.which[holds], minlength=len(best.counts))
+                total[i] += np.bincount(best.numbers, np.repeat(times, best.counts), total.shape[1]).astype(np.int64)
+        model, used = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(used), pa.array(total[model, used])],
+                                         names=["model", "piece", "n"])
+
+    rows = (vocabulary.where("n0 > 0").select("word", *(f"n{i}" for i in range(models)))
+            .mapInArrow(run, "model long, piece long, n long")
+            .groupBy("model", "piece").agg(F.sum("n").alias("n")).toArrow())
     own = np.exp(pieces.scores - pieces.scores.max())
-    counts = PRIOR * own / own.sum()
-    counts[rows["piece"].to_numpy()] += rows["n"].to_numpy()
-    return np.log(np.maximum(counts, 1e-12) / counts.sum())
+    counts = np.tile(PRIOR * own / own.sum(), (models, 1))
+    counts[rows["model"].to_numpy(), rows["piece"].to_numpy()] += rows["n"].to_numpy()
+    opens = np.array([t.startswith(b" ") for t in pieces.texts])
+    for group in (opens, ~opens):
+        counts[:, group] /= counts[:, group].sum(axis=1, keepdims=True)
+    return list(np.log(np.maximum(counts, 1e-15)))
+
+
+def _languages(docs: DataFrame) -> list[str]:
+    """Languages with their own model, at most 1 / LEAST_SHARE."""
+    sizes = docs.where("learns").groupBy("language").agg(F.sum(F.length("text")).alias("chars"))
+    least = LEAST_SHARE * (sizes.agg(F.sum("chars")).first()[0] or 0)
+    large = sizes.where(F.col("language").isNotNull() & (F.col("chars") > 0) & (F.col("chars") >= least))
+    return sorted(row.language for row in large.collect())
+
+
+def _fit(docs: DataFrame, vocabulary: DataFrame, pieces: Pieces, models: int) -> list[Model]:
+    """The model of all training texts, then those of the languages."""
+    sums = [f(i) for i in range(models) for f in (
+        lambda i: F.sum(f"n{i}"), lambda i: F.count_if(F.col(f"n{i}") > 0),
+        lambda i: F.count_if(F.col(f"n{i}") == 1), lambda i: F.count_if(F.col(f"n{i}") == 2))]
+    figures = np.array([x or 0 for x in vocabulary.agg(*sums).first()]).reshape(models, 4).tolist()
+    texts = docs.agg(*(F.count_if(F.col("learns") & (F.lit(i == 0) | (F.col("kind") == i)))
+                       for i in range(models))).first()
+    scores = [pieces.scores] * models
+    for _ in range(PASSES):
+        scores = _piece_scores(vocabulary, pieces._replace(scores=scores[0]), models)
+    fitted = []
+    for (n, distinct, once, twice), ends, own in zip(figures, texts, scores, strict=True):
+        discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+        mass = discount * (distinct + (ends > 0)) / (n + ends) if n + ends else 1.0
+        fitted.append(Model(n + ends, ends, discount, mass, pieces._replace(scores=own + np.log(1 - STOP))))
+    return fitted
+
+
+def _prices(vocabulary: DataFrame, fitted: list[Model]) -> DataFrame:
+    """(hash, n, prices): each word's count and its log10 probability in each model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = text_words(fitted[0].pieces, batch.column(1).cast(pa.string()))
+            prices = np.empty((len(batch), len(fitted)), np.float32)
+            for i, model in enumerate(fitted):
+                every = segment(model.pieces, found.points, found.starts, found.ends, every=True)
+                sums = np.concatenate([[0.0], np.cumsum(every.scores[found.which])])[found.offsets]
+                lattice = np.log(model.mass * STOP / (1 - STOP)) + np.diff(sums)
+                n = batch.column(2 + i).to_numpy()
+                counted = np.log(np.maximum(n - model.discount, 1e-300) / max(model.total, 1))
+                prices[:, i] = np.logaddexp(counted, lattice) / np.log(10)
+            bounds = np.arange(len(batch) + 1, dtype=np.int32) * len(fitted)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.ListArray.from_arrays(pa.array(bounds), pa.array(prices.ravel()))],
+                names=["hash", "n", "prices"])
+
+    return (vocabulary.select("hash", "word", *(f"n{i}" for i in range(len(fitted))))
+            .mapInArrow(run, "hash long, n long, prices array<float>"))
+
+
+def _earlier(which: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each word came before in its text."""
+    order = np.lexsort((which, text))
+    fresh = (np.diff(which[order], prepend=-1) != 0) | (np.diff(text[order], prepend=-1) != 0)
+    starts = np.flatnonzero(fresh)
+    times = np.empty(len(order), np.int64)
+    times[order] = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+    return times
 
 
 def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str = "text",
-                   model: str | None = None) -> DataFrame:
+                   language: str = "lang", model: str | None = None) -> DataFrame:
     """Per row: key, learns, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are the words of the text (A-Z lower-cased) and one end. The rows
-    whose condition `learns` holds are the training texts. score is the
-    model's log10 probability of the text. base_score is that of add-half
-    smoothed counts, which give every unseen word the same share. An empty or
-    NULL text is its end alone.
+    whose condition `learns` holds are the training texts; `language`, if there
+    is such a column, is read from them alone. score is the model's log10
+    probability of the text. base_score is that of add-half smoothed counts,
+    which give every unseen word the same share. An empty or NULL text is its
+    end alone.
     """
+    named = F.col(language).cast("string") if language in df.columns else F.lit(None).cast("string")
     docs = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"),
-                     F.coalesce(F.expr(learns), F.lit(False)).alias("learns"))
-    pieces = load_pieces(model)
-    vocabulary = written(_word_rows(docs).groupBy("hash").agg(F.max("word").alias("word"), F.sum("n").alias("n")),
-                         "likelihood")
-    seen = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    size = docs.agg(F.sum(F.length("text")).alias("chars"), F.count_if("learns").alias("ends")).first()
-    total, distinct, ends = (seen.n or 0) + (size.ends or 0), seen.v + (size.ends > 0), size.ends
-    for _ in range(PASSES):
-        pieces = pieces._replace(scores=_piece_scores(vocabulary, pieces))
-    mass = DISCOUNT * distinct / total if total else 1.0
-    stop = 0.25  # chance that a word ends after a piece
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = pieces._replace(scores=pieces.scores + np.log(1 - stop))
-        for batch in batches:
-            found = text_words(spelling, batch.column(1).cast(pa.string()))
-            every = segment(spelling, found.points, found.starts, found.ends, every=True)
-            sums = np.concatenate([[0.0], np.cumsum(every.scores[found.which])])[found.offsets]
-            lattice = np.log(mass * stop / (1 - stop)) + np.diff(sums)
-            n = batch.column(2).to_numpy()
-            counted = np.log(np.maximum(n - DISCOUNT, 1e-300) / max(total, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(np.logaddexp(counted, lattice) / np.log(10))],
-                names=["hash", "n", "price"])
-
-    prices = vocabulary.select("hash", "word", "n").mapInArrow(price, "hash long, n long, price double")
-    blocks = int((size.chars or 0) // BLOCK_CHARS) + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int"))
-    dealt = dealt.repartition(blocks, "block")
+                     F.coalesce(F.expr(learns), F.lit(False)).alias("learns"), named.alias("language"))
+    languages = _languages(docs)
+    models = 1 + len(languages)
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("language")) if languages else F.lit(0)
+    docs = docs.withColumn("kind", F.coalesce(place, F.lit(0)).cast("int")).drop("language")
+    vocabulary = written(_word_rows(docs, models).groupBy("hash").agg(
+        F.max("word").alias("word"), *(F.sum(f"n{i}").alias(f"n{i}") for i in range(models))), "likelihood")
+    fitted = _fit(docs, vocabulary, load_pieces(model), models)
+    distinct = vocabulary.where("n0 > 0").count()
+    total, ends = fitted[0].total, fitted[0].ends
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(chars // BLOCK_CHARS) + 1
+    dealt = (docs.select("key", "text", "learns", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int").alias("block"))
+             .repartition(blocks, "block"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,32 +213,43 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
                     names=["block", "hash"])
 
     asked = dealt.select("text", "block").mapInArrow(ask, "block int, hash long").distinct()
-    answers = asked.join(prices, "hash")
+    answers = asked.join(_prices(vocabulary, fitted), "hash")
     end_known = int(ends > 0)
-    end_price = np.log10((ends - DISCOUNT) / total) if ends else 0.0
-    spread = total + 0.5 * (distinct + 1)
+    end_prices = [np.log10(max(m.ends - m.discount, 1e-3) / m.total) if m.total else 0.0 for m in fitted]
+    spread = total + 0.5 * (distinct + end_known + 1)
     schema = (docs.select("key", "learns").schema.add("n_tokens", "long").add("n_known", "long")
               .add("train_tokens", "long").add("base_score", "double").add("score", "double"))
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
         hashes = table["hash"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        hashes, n, price = hashes[order], table["n"].to_numpy()[order], table["price"].to_numpy()[order]
+        hashes, n = hashes[order], table["n"].to_numpy()[order]
+        prices = pc.list_flatten(table["prices"]).to_numpy().reshape(-1, models)[order]
         base = np.log10((n + 0.5) / spread)
         parts = []
-        for batch in texts.to_batches():
-            found = words(*text_buffer(batch["text"]))
-            at = np.searchsorted(hashes, found.hashes)
-
-            def by_text(values: np.ndarray, at: np.ndarray = at, found: Words = found) -> np.ndarray:
-                return np.diff(np.concatenate([[0], np.cumsum(values[at])])[found.offsets])
-
-            parts.append(pa.RecordBatch.from_arrays(
-                [batch["key"], batch["learns"], pa.array(np.diff(found.offsets) + 1),
-                 pa.array(by_text((n > 0).astype(np.int64)) + end_known),
-                 pa.array(np.full(len(batch), total)),
-                 pa.array(by_text(base) + np.log10((ends + 0.5) / spread)),
-                 pa.array(by_text(price) + end_price)], names=schema.fieldNames()))
+        for whole in texts.to_batches():
+            _, offsets = text_buffer(whole["text"])
+            for low, high in slices(offsets):
+                batch = whole.slice(low, high - low)
+                found = words(*text_buffer(batch["text"]))
+                at, size = np.searchsorted(hashes, found.hashes), np.diff(found.offsets)
+                owner = np.repeat(np.arange(len(batch)), size)
+                before = np.arange(len(at)) - np.repeat(found.offsets[:-1], size)
+                times = _earlier(at, owner)
+
+                def by_text(values: np.ndarray, owner: np.ndarray = owner, count: int = len(batch)) -> np.ndarray:
+                    return np.bincount(owner, values, count)
+
+                each = np.stack([
+                    by_text(np.log10((times + MEMORY * 10.0 ** prices[at, i].astype(float)) / (before + MEMORY)))
+                    + end_prices[i] + np.log10(MEMORY / (size + MEMORY)) for i in range(models)])
+                mean = np.logaddexp.reduce(each * np.log(10), axis=0) / np.log(10) - np.log10(models)
+                parts.append(pa.RecordBatch.from_arrays(
+                    [batch["key"], batch["learns"], pa.array(size + 1),
+                     pa.array(by_text(n[at] > 0).astype(np.int64) + end_known),
+                     pa.array(np.full(len(batch), total)),
+                     pa.array(by_text(base[at]) + np.log10((ends + 0.5) / spread)), pa.array(mean)],
+                    names=schema.fieldNames()))
         return pa.Table.from_batches(parts) if parts else pa.table(
             {f.name: pa.array([], t) for f, t in zip(schema.fields, _arrow_types(schema), strict=True)})
 
