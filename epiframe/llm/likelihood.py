@@ -202,18 +202,21 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
              .repartition(blocks, "block"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
         for batch in batches:
-            block = batch.column(1).to_numpy()
-            found = words(*text_buffer(batch.column(0)))
+            block = batch.column(3).to_numpy()
+            found = words(*text_buffer(batch.column(1)))
             owner = np.repeat(block, np.diff(found.offsets))
-            for one in np.unique(owner):
-                hashes = np.unique(found.hashes[owner == one])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(hashes), one, np.int32)), pa.array(hashes.view(np.int64))],
-                    names=["block", "hash"])
-
-    asked = dealt.select("text", "block").mapInArrow(ask, "block int, hash long").distinct()
-    answers = asked.join(_prices(vocabulary, fitted), "hash")
+            for one in np.unique(owner).tolist():
+                held[one] = np.union1d(held.get(one, found.hashes[:0]), found.hashes[owner == one])
+        for one, hashes in held.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(hashes), one, np.int32)), pa.array(hashes.view(np.int64))],
+                names=["block", "hash"])
+
+    # Both readers of `dealt` take all its columns, so that Spark deals the texts out once.
+    asked = dealt.mapInArrow(ask, "block int, hash long")
+    answers = asked.join(_prices(vocabulary, fitted), "hash").repartition(blocks, "block")
     end_known = int(ends > 0)
     end_prices = [np.log10(max(m.ends - m.discount, 1e-3) / m.total) if m.total else 0.0 for m in fitted]
     spread = total + 0.5 * (distinct + end_known + 1)
