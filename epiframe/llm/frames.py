@@ -41,7 +41,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     For tables read more than once with different columns; the folder stays.
     """
     folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -75,7 +75,11 @@ def _least_common(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarra
 
 
 def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int) -> pa.Array:
-    """Per text the structs (line, set_key, size, bits, prefix) of its lines."""
+    """Per text the structs (line, set_key, size, bits, prefix) of its lines.
+
+    The prefix holds half of each word's hash: words that share it only give
+    more candidates.
+    """
     data, offsets = text_buffer(texts)
     hashes, line, first = line_sets(words(data, offsets), offsets)
     order = np.lexsort((hashes, counts[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], line))
@@ -92,7 +96,7 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     ends = np.cumsum(length)
     at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - length), length)
     prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
-                                      pa.array(hashes[at].view(np.int64)))
+                                      pa.array((hashes[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
     owner = np.searchsorted(first, number, "right") - 1
     lines = pa.StructArray.from_arrays(
         [pa.array((number - first[owner]).astype(np.int32)), pa.array(mix(keys).view(np.int64)),
@@ -165,7 +169,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     base = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("__body"))
     base = base.withColumn("text_hash", F.xxhash64("__body"))
     counts = _counts(base, "__body")
-    kind = "array<struct<line: int, set_key: long, size: int, bits: long, prefix: array<long>>>"
+    kind = "array<struct<line: int, set_key: long, size: int, bits: long, prefix: array<int>>>"
     lines = written(
         map_texts(base, "__body", ["doc", "text_hash"], f"lines {kind}",
                   lambda texts: [_line_table(texts, counts, fewest, percent)])
@@ -180,7 +184,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("doc", "line", "set_key", "size", "bits", "place", "block",
                        (F.col("block") != F.col("other")).alias("mixed"),
-                       F.when(blocks == 1, F.col("token")).otherwise(
+                       F.when(blocks == 1, F.col("token").cast("long")).otherwise(
                            F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other"))).alias("bucket")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
