@@ -52,13 +52,14 @@ def row_hash(seed: int, cols: Sequence[str]) -> Column:
 
 def sample_per_group(df: DataFrame, group_cols: Sequence[str], n: int = 500, seed: int = 42) -> DataFrame:
     """Per group, ``min(n, rows)`` rows without replacement, ranked by a seeded
-    hash of each row's values.
+    hash of each row's values and its number among its exact copies.
 
-    Exact copies hash alike, so they sort next to each other; the sample's
-    values do not depend on which copy is taken, and the result does not
-    depend on partitioning. The per-group limit is applied before the
-    shuffle (``WindowGroupLimit``), so each task ships at most ``n`` rows.
+    So copies are drawn independently, and the result does not depend on
+    partitioning. Copies are counted map-side; of the ranking, each task ships
+    at most ``n`` rows a group (``WindowGroupLimit``).
     """
     cols = list(df.columns)
-    order = [row_hash(seed, cols).asc()] + [F.col(c).asc_nulls_last() for c in cols]
-    return top_k(df, group_cols, order, n, rank_col="_draw").drop("_draw")
+    copies = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    rows = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    order = [row_hash(seed, [*cols, "_copy"]).asc()] + [F.col(c).asc_nulls_last() for c in [*cols, "_copy"]]
+    return top_k(rows, group_cols, order, n, rank_col="_draw").select(*cols)

@@ -239,3 +239,27 @@ def test_leaders_with_k_rank_countries_once(spark):
 def test_text_longs_keep_all_digits(spark):
     df = spark.createDataFrame([("9007199254740993",), ("12.7",), ("abc",)], "n string")
     assert [r.n for r in cast_columns(df, {"n": "long"}).collect()] == [9007199254740993, 12, None]
+
+
+def test_copies_are_drawn_independently(spark):
+    df = spark.range(1000).selectExpr("'m' AS model", "id").unionAll(spark.range(1000).selectExpr("'m'", "id"))
+    drawn = [r["count"] for r in sample_per_group(df, ["model"], n=1000).groupBy("id").count().collect()]
+    assert sum(drawn) == 1000
+    assert 400 < drawn.count(1) < 600
+
+
+def test_absent_prediction_folder_is_named(spark, scratch):
+    from epiframe.sources.files import MissingPredictionsError, read_predictions
+
+    with pytest.raises(MissingPredictionsError, match="gone"):
+        read_predictions(spark, {"gone": f"{scratch}/no-such-folder"})
+
+
+def test_training_layout_follows_from_the_rows(spark):
+    from epiframe.operators.models import training_frame
+
+    rows = spark.range(1000).withColumnRenamed("id", "record_id")
+    one, seven = (training_frame(rows.repartition(n)) for n in (1, 7))
+    assert one.rdd.glom().collect() == seven.rdd.glom().collect()
+    one.unpersist()
+    seven.unpersist()
