@@ -92,7 +92,8 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     chosen = size >= fewest
     starts, size, keys, bits = starts[chosen], size[chosen], keys[chosen], bits[chosen]
     number = line[starts] if len(starts) else starts
-    length = size - -(-percent * size // 100) + 1
+    # A small set is alike only to its equals, which one class holds already.
+    length = np.where(100 * size >= percent * (size + 1), size - -(-percent * size // 100) + 1, 0)
     ends = np.cumsum(length)
     at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - length), length)
     prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
@@ -235,10 +236,11 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", count: str = "n_chars",
-                           fewest: int = FEWEST_WORDS, percent: int = PERCENT) -> DataFrame:
+                           fewest: int = 1, percent: int = PERCENT) -> DataFrame:
     """`df` with repeated lines cut from its texts; see repeated_lines.
 
-    A text of which no word is left leaves with its row; texts that had no
+    A text of which no word is left leaves with its row, as every exact copy
+    of an earlier text does if lines of all lengths count; texts that had no
     words before stay. A column `count`, if any, gets the cut text's length.
     """
     found = repeated_lines(df, key, text, fewest, percent).withColumnsRenamed({key: "__doc", "text_hash": "__hash"})

@@ -2,7 +2,7 @@
 
 from epiframe.llm.contamination import find_items, without_items
 from epiframe.llm.near_duplicates import near_duplicate_groups
-from epiframe.llm.repeated_lines import repeated_lines
+from epiframe.llm.repeated_lines import repeated_lines, without_repeated_lines
 
 WORDS = [f"w{i}" for i in range(40)]
 LONG = " ".join(WORDS)
@@ -23,6 +23,13 @@ def test_later_lines_go(spark):
     assert [(r.doc_id, r.removed) for r in repeated_lines(df).collect()] == [(2, [1])]
 
 
+def test_exact_copies_leave_whole(spark):
+    text = f"Title\n{LONG}\n\ntwo words\nThe end."
+    df = spark.createDataFrame([(1, text), (2, text), (3, text + "\nnew"), (4, "")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text.strip()) for r in without_repeated_lines(df).collect()) == [
+        (1, text), (3, "new"), (4, "")]
+
+
 def test_item_in_a_long_text(spark):
     filler = " ".join(f"f{i}" for i in range(3000))
     docs = spark.createDataFrame([(1, f"{filler} {LONG} {filler}"), (2, filler), (3, None)], "doc_id long, text string")
