@@ -27,7 +27,7 @@ from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_bucke
 from epiframe.operators.sizing import bounded_broadcast
 
 COUNT_BITS = 16
-FEWEST_WORDS = 5
+FEWEST_WORDS = 1
 PERCENT = 80
 BLOCK = 5000
 _NEWLINE = 10
@@ -162,10 +162,11 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     A line goes if an earlier one has the same set of words (A-Z lower-cased)
     or one with a Jaccard similarity of at least `percent` hundredths. Lines
-    are ordered by key, then by place in the text; numbers start at 0. Lines of
-    fewer than `fewest` distinct words always stay. Only texts with lines to
-    remove have a row; text_hash (xxhash64) tells texts with equal keys apart,
-    and identical rows share one. `key` must be a whole number; NULL comes first.
+    are ordered by key, then by place in the text; numbers start at 0. Lines
+    without words, or of fewer than `fewest` distinct ones, always stay. Only
+    texts with lines to remove have a row; text_hash (xxhash64) tells texts with
+    equal keys apart, and identical rows share one. `key` must be a whole number;
+    NULL comes first.
     """
     base = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("__body"))
     base = base.withColumn("text_hash", F.xxhash64("__body"))
@@ -236,7 +237,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def without_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", count: str = "n_chars",
-                           fewest: int = 1, percent: int = PERCENT) -> DataFrame:
+                           fewest: int = FEWEST_WORDS, percent: int = PERCENT) -> DataFrame:
     """`df` with repeated lines cut from its texts; see repeated_lines.
 
     A text of which no word is left leaves with its row, as every exact copy

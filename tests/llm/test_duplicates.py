@@ -20,7 +20,13 @@ def test_groups_of_odd_rows(spark):
 def test_later_lines_go(spark):
     rows = [(1, LONG + "\nfew words"), (2, "few words\n" + LONG + " more\nquite another line with words"), (3, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    assert [(r.doc_id, r.removed) for r in repeated_lines(df).collect()] == [(2, [1])]
+    assert [(r.doc_id, r.removed) for r in repeated_lines(df).collect()] == [(2, [0, 1])]
+
+
+def test_short_lines_go(spark):
+    rows = [(1, "one\na b c d\n没有空格的一行文字"), (2, "one two\nOne\n\na b c d e\n没有空格的一行文字\na b c")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [(r.doc_id, r.removed) for r in repeated_lines(df).collect()] == [(2, [1, 3, 4])]
 
 
 def test_exact_copies_leave_whole(spark):
