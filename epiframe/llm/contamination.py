@@ -6,8 +6,10 @@ item would vanish in a long document. Here items are partitioned by size, and
 for each size class a document is read through overlapping windows twice as
 long as the class's largest item. Item and window share each of the minima
 with a chance of about a fifth at least, wherever the item's shingles lie, so
-one of 64 minima is shared almost surely. Documents that share one with an item are
-verified by exact containment on their words.
+one of 64 minima is shared almost surely. Items with too few distinct shingles
+for that, short or repetitive ones, are looked up by the shingles themselves;
+an item shorter than a shingle is one run of its own length. Documents that may
+hold an item are verified by exact containment on their words.
 
 The items are the query set: they are read in blocks of bounded size, and each
 block goes to all executors and meets all documents in one scan.
@@ -16,7 +18,7 @@ block goes to all executors and meets all documents in one scan.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from epiframe.llm.arrays import shingles, text_buffer, words
+from epiframe.llm.arrays import Words, shingles, text_buffer, words
 from epiframe.llm.frames import map_texts, read_table
 
 MINIMA = 64
@@ -41,7 +43,7 @@ def word_shingles(text: str | None, size: int) -> frozenset[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """Minima of one block of items by size class, and the items' own shingles."""
+    """One block of items: minima by size class, or the shingles of items with few."""
 
     def __init__(self, items: list[tuple[object, str]], size: int) -> None:
         self.size = size
@@ -49,25 +51,54 @@ class ItemIndex:
         found = words(*text_buffer(pa.array([text for _, text in items], pa.string())))
         hashes, bounds = shingles(found.hashes, found.offsets, size)
         by_class: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        by_length: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.distinct = np.zeros(len(items), np.int64)
         for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if low < high:
                 width = SMALLEST_CLASS
                 while width < high - low:
                     width *= 2
+                own = np.unique(hashes[low:high])
+                self.distinct[i] = len(own)
+                if 2 * len(own) <= width:
+                    length = min(size, int(found.offsets[i + 1] - found.offsets[i]))
+                    by_length[length].extend((int(value), i) for value in own)
+                    continue
                 for k, factor in enumerate(_FACTORS):
-                    by_class[width].append((int((hashes[low:high] * factor).min()), k, i))
+                    by_class[width].append((int((own * factor).min()), k, i))
         self.classes = {}
         for width, rows in sorted(by_class.items()):
             rows.sort()
             self.classes[width] = (np.array([r[0] for r in rows], np.uint64),
                                    np.array([r[1] for r in rows]), np.array([r[2] for r in rows]))
-
-    def search(self, texts: pa.Array) -> list[dict[int, float]]:
-        """For each text, the items it may hold by minima (item number: 0)."""
+        self.runs = {}
+        for length, pairs in sorted(by_length.items()):
+            pairs.sort()
+            self.runs[length] = np.array([p[0] for p in pairs], np.uint64), np.array([p[1] for p in pairs])
+
+    def _held(self, found: Words, share: float) -> Iterator[tuple[int, int]]:
+        """Texts with the items of few shingles of which they hold at least `share`."""
+        for length, (values, items) in self.runs.items():
+            hashes, bounds = shingles(found.hashes, found.offsets, length)
+            low = np.searchsorted(values, hashes)
+            at = np.flatnonzero(values[np.minimum(low, len(values) - 1)] == hashes)
+            owner = np.searchsorted(bounds, at, "right") - 1
+            owner, low = np.divmod(np.unique(owner * len(values) + low[at]), len(values))
+            times = np.searchsorted(values, values[low], "right") - low
+            row = np.arange(times.sum()) + np.repeat(low - (np.cumsum(times) - times), times)
+            pairs, shared = np.unique(np.repeat(owner, times) * len(self.items) + items[row], return_counts=True)
+            text, item = np.divmod(pairs, len(self.items))
+            enough = shared / self.distinct[item] >= share
+            yield from zip(text[enough].tolist(), item[enough].tolist(), strict=True)
+
+    def search(self, texts: pa.Array, share: float) -> list[set[int]]:
+        """For each text, the numbers of the items of which it may hold `share`."""
         data, offsets = text_buffer(texts)
         found = words(data, offsets)
+        out: list[set[int]] = [set() for _ in range(len(texts))]
+        for text, item in self._held(found, share):
+            out[text].add(item)
         hashes, bounds = shingles(found.hashes, found.offsets, self.size)
-        out: list[dict[int, float]] = [{} for _ in range(len(texts))]
         if not len(hashes) or not self.classes:
             return out
         # Blocks of the smallest width, cut anew at each text; wider ones are made of two.
@@ -88,7 +119,7 @@ class ItemIndex:
                         row = low[at]
                         while row < len(values) and values[row] == window[at]:
                             if numbers[row] == k:
-                                out[owner[at]][int(items[row])] = 0.0
+                                out[owner[at]].add(int(items[row]))
                             row += 1
                 even = within % 2 == 0
                 least, owner, within = window[even], owner[even], within[even] // 2
@@ -98,12 +129,15 @@ class ItemIndex:
     def matches(self, texts: pa.Array, share: float) -> list[list[dict]]:
         """Verified items of each text with the share of their shingles it holds."""
         out = []
-        for i, candidates in enumerate(self.search(texts)):
-            held = word_shingles(texts[i].as_py(), self.size) if candidates else frozenset()
+        for i, candidates in enumerate(self.search(texts, share)):
+            held: dict[int, frozenset[tuple[bytes, ...]]] = {}
             rows = []
             for number in sorted(candidates):
                 key, wanted = self.items[number]
-                part = len(wanted & held) / len(wanted)
+                length = len(next(iter(wanted)))
+                if length not in held:
+                    held[length] = word_shingles(texts[i].as_py(), length)
+                part = len(wanted & held[length]) / len(wanted)
                 if part >= share:
                     rows.append({"item": key, "containment": part})
             out.append(rows)
@@ -135,9 +169,9 @@ def find_items(df: DataFrame, items: DataFrame, keep: list[str], text: str = "te
     """Rows of `df` with their benchmark items: `keep`, item_id and containment.
 
     One row for each pair of a text and an item of which the text holds at
-    least `share` of the distinct `size`-word shingles. An item shorter than
-    that is one shingle and is found only in a text that is the same; items
-    and texts without words match nothing. Items with equal rows count once.
+    least `share` of the distinct `size`-word shingles. An item of fewer words
+    is found wherever a text holds them in a row; items and texts without
+    words match nothing. Items with equal rows count once.
     """
     scans = _scans(items, item_key, item_text, size, share)
     every = reduce(DataFrame.unionAll, [scan(df, text, keep) for scan in scans])

@@ -42,3 +42,14 @@ def test_item_in_a_long_text(spark):
     items = spark.createDataFrame([(10, LONG), (11, None), (12, "")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in find_items(docs, items, ["doc_id"]).collect()] == [(1, 10)]
     assert sorted(r.doc_id for r in without_items(docs, items).collect()) == [2, 3]
+
+
+def test_short_items_in_a_long_text(spark):
+    short = {n: " ".join(f"i{n}x{k}" for k in range(1 + n % 12)) for n in range(240)}
+    short[240] = "again and " * 60
+    filler = " ".join(f"f{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, filler.join(f" {text} " for text in short.values())), (2, filler),
+                                  (3, "i3x0 i3x1 i3x2 and i3x3"), (4, "i3x0")], "doc_id long, text string")
+    items = spark.createDataFrame(list(short.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_items(docs, items, ["doc_id"]).collect()}
+    assert found == {(1, n) for n in short}
