@@ -18,6 +18,7 @@ Large buckets are dealt out in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,7 @@ from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_bucke
 
 REGISTERS = 100
 BASE, RATE, HIGHEST = 1.001, 20.0, 65535
-MISSED = 1e-4  # chance that a pair at the threshold shares no band
-MARGIN = 0.12  # estimates so far below the threshold still count as candidates
+MISSED = 1e-4  # chance that a pair at the threshold shares no band, or that its estimate is too low
 BLOCK = 1000
 _FACTORS = np.random.default_rng(9).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -42,6 +42,16 @@ def band_rows(similarity: float) -> int:
                if r == 1 or (1 - similarity**r) ** (REGISTERS // r) <= MISSED)
 
 
+def lowest_estimate(similarity: float) -> float:
+    """Estimate that a pair at `similarity` rarely stays below."""
+    chance = 0.0
+    for same in range(REGISTERS + 1):
+        chance += comb(REGISTERS, same) * similarity**same * (1 - similarity) ** (REGISTERS - same)
+        if chance > MISSED:
+            break
+    return (same - 0.5) / REGISTERS
+
+
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     found = words(*text_buffer(texts))
@@ -107,7 +117,7 @@ def _pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarr
                 & (np.minimum(sizes[left], sizes[right]) >= lowest * np.maximum(sizes[left], sizes[right])))
         left, right = left[fits], right[fits]
         a, b = sketch[left], sketch[right]
-        fits = _may_reach(a, b, sizes[left], sizes[right], lowest - MARGIN)
+        fits = _may_reach(a, b, sizes[left], sizes[right], lowest_estimate(lowest))
         yield left[fits], right[fits], (a == b)[fits].sum(axis=1)
         at = to
 

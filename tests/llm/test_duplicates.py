@@ -1,7 +1,13 @@
 """Near-duplicates, repeated lines and benchmark items on small made-up texts."""
 
+from math import comb
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from epiframe.llm.contamination import find_items, without_items
-from epiframe.llm.near_duplicates import near_duplicate_groups
+from epiframe.llm.near_duplicates import MISSED, REGISTERS, _pairs, near_duplicate_groups
 from epiframe.llm.repeated_lines import repeated_lines, without_repeated_lines
 
 WORDS = [f"w{i}" for i in range(40)]
@@ -17,6 +23,21 @@ def test_groups_of_odd_rows(spark):
                      (8, 0, 8, True), (6, 0, 6, True)}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_pairs_at_the_threshold_are_rarely_dropped(percent):
+    missed = 0.0
+    for same in range(REGISTERS + 1):
+        sketch = np.full((2, REGISTERS), 1000, np.uint16)
+        sketch[0, same::2] += 1
+        sketch[1, same + 1 :: 2] += 1
+        pair = pa.table({"bucket": [1, 1], "block": [0, 0], "mixed": [False, False], "n_shingles": [500, 500],
+                         "registers": [row.tobytes() for row in sketch], "part": [b"a", b"b"]})
+        if not sum(len(left) for left, _, _ in _pairs(pair, percent)):
+            share = percent / 100
+            missed += comb(REGISTERS, same) * share**same * (1 - share) ** (REGISTERS - same)
+    assert 0 < missed <= MISSED
+
+
 def test_later_lines_go(spark):
     rows = [(1, LONG + "\nfew words"), (2, "few words\n" + LONG + " more\nquite another line with words"), (3, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
