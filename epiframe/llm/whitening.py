@@ -116,19 +116,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _total(fit: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of `part` over blocks of vectors; its size must not grow with them."""
+    """Sum of `part` over blocks of vectors; its size must not grow with them.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                own = part(_matrix(batch.column(0).slice(at, BLOCK)))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "value"])
+    Each task gives one row, and rows are added up in two steps. Empty for no vectors.
+    """
 
-    sums = fit.mapInArrow(run, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value"))
-    return sums.toArrow().sort_by("at")["value"].to_numpy()
+    def adding(own: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                for at in range(0, batch.num_rows, BLOCK):
+                    found = own(_matrix(batch.column(0).slice(at, BLOCK)))
+                    total = found if total is None else total + found
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+
+        return run
+
+    sums = fit.mapInArrow(adding(part), f"total array<{kind}>")
+    for layout in (F.spark_partition_id(), 1):
+        sums = sums.repartition(layout).mapInArrow(adding(lambda x: x.sum(axis=0)), sums.schema)
+    rows = sums.collect()
+    return np.array(rows[0].total if rows else [])
 
 
 @dataclass(frozen=True)
