@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from epiframe.plans import country, county, loading, models, predictions, reports, streams
+from epiframe.plans import country, county, histories, loading, models, predictions, reports, streams
 
-PLAN_MODULES = [country, county, predictions, reports, models, loading, streams]
+PLAN_MODULES = [country, county, histories, predictions, reports, models, loading, streams]
 
 
 def available_jobs() -> dict:

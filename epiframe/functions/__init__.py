@@ -10,6 +10,7 @@ from epiframe.functions.measures import (
     residual,
     round_measure,
     seeded_uniform,
+    unix_micros,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "residual",
     "round_measure",
     "seeded_uniform",
+    "unix_micros",
 ]

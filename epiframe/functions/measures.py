@@ -3,6 +3,8 @@ seeded uniform number derived from a key."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,3 +80,8 @@ def seeded_uniform(seed: int, key: ColumnOrName) -> Column:
     """
     text = F.coalesce(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")), F.lit(str(seed)))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def unix_micros(moment: dt.datetime) -> int:
+    """Microseconds since 1970 of a UTC time without a zone, whatever the session's zone."""
+    return (moment - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)

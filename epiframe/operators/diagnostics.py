@@ -263,3 +263,28 @@ def prediction_integrity_check(preds: DataFrame, records: DataFrame) -> DataFram
                  F.sum(F.when(F.col("record_id").isNotNull() & F.col("_known").isNull(), n)
                        .otherwise(0)).alias("unknown_key"),
                  F.sum(F.when(mismatch, n).otherwise(0)).alias("actual_mismatch")))
+
+
+def paired_model_test(df: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per pair of models: which one is closer on the records both have scored, and
+    whether the mean difference of their squared errors lies more than ``z`` standard
+    errors from 0.
+
+    A model's error on a record is the mean over its rows for it. Each record
+    gathers one error a model and pairs them there, so predictions are shuffled once
+    and never joined to themselves. Rows without a record_id take no part.
+    """
+    error = (F.col("prediction") - F.col("actual")) ** 2
+    # The mean of equal values can be off by a rounding; copies must not break ties.
+    mean = F.when(F.min(error) == F.max(error), F.min(error)).otherwise(F.avg(error))
+    errors = (df.where(F.col("record_id").isNotNull()).groupBy("record_id", "model").agg(mean.alias("error"))
+              .groupBy("record_id").agg(F.array_sort(F.collect_list(F.struct("model", "error"))).alias("scored")))
+    pairs = errors.select("scored", F.posexplode("scored").alias("at", "a")).select(
+        "a", F.explode(F.slice("scored", F.col("at") + 2, F.size("scored"))).alias("b"))
+    apart = F.col("a.error") - F.col("b.error")
+    found = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count("*").alias("common_records"), F.count_if(apart < 0).alias("a_closer"), F.count_if(apart > 0).alias("b_closer"),
+        F.avg(apart).alias("mean_difference"), (F.stddev_samp(apart) / F.sqrt(F.count("*"))).alias("standard_error"))
+    bound = F.col("standard_error") * z
+    return found.withColumn("better", F.when(F.col("mean_difference") < -bound, F.col("model_a"))
+                            .when(F.col("mean_difference") > bound, F.col("model_b")))

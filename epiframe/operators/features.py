@@ -1,22 +1,22 @@
 """Feature steps: category indexes, vector assembly and standardisation.
 
-Model pipelines use MLlib stages (``StringIndexer``, ``VectorAssembler``,
-``StandardScaler``). The index table itself is computed with DataFrame
-operations so that it also reports each value's frequency and never ranks
-a whole vocabulary in one task.
+Model pipelines use MLlib's ``VectorAssembler`` and ``StandardScaler``. Category
+indexes come from a table that is computed and joined with DataFrame operations:
+no vocabulary is ranked in one task or held on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.operators.ranking import global_row_number
+from epiframe.operators.sizing import bounded_broadcast
 
 COUNTY_CATEGORIES = ["province_state", "admin2"]
 COUNTY_FEATURES = ["lat", "lon", "province_state_index", "admin2_index", "deaths"]
@@ -41,11 +41,26 @@ def index_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                     (F.col("_i") - F.col("_first")).alias("category_index")))
 
 
-def category_indexers(cols: Sequence[str] = COUNTY_CATEGORIES) -> list[StringIndexer]:
-    """Frequency-descending indexers (ties alphabetical); unseen or NULL
-    values get index ``n_labels``."""
-    return [StringIndexer(inputCol=c, outputCol=f"{c}_index", stringOrderType="frequencyDesc",
-                          handleInvalid="keep") for c in cols]
+def category_joiner(categories: DataFrame, cols: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``<column>_index`` (double) for each of ``cols``.
+
+    ``categories`` is a table of ``index_categories``. Names must match exactly;
+    unseen and NULL ones get the number of the column's names. Small tables are
+    broadcast, so that a name on very many rows does not end up in one task.
+    """
+    names = {c: categories.where(F.col("column_name") == c) for c in cols}
+    sizes = {r["column_name"]: r["count"] for r in categories.groupBy("column_name").count().collect()}
+    tables = {c: bounded_broadcast(table.select(F.col("value").alias(f"_{c}"),
+                                                F.col("category_index").cast("double").alias(f"{c}_index")))
+              for c, table in names.items()}
+
+    def add(df: DataFrame) -> DataFrame:
+        for c, table in tables.items():
+            df = (df.join(table, F.col(c) == F.col(f"_{c}"), "left").drop(f"_{c}")
+                  .withColumn(f"{c}_index", F.coalesce(f"{c}_index", F.lit(float(sizes.get(c, 0))))))
+        return df
+
+    return add
 
 
 def assembler(cols: Sequence[str], output: str = "features", invalid: str = "error") -> VectorAssembler:
@@ -62,9 +77,8 @@ def standardizer(input_col: str = "raw_features", output_col: str = "features")
 def assemble_county_features(clean: DataFrame) -> DataFrame:
     """County-model feature vectors [lat, lon, state index, county index,
     deaths] per county-model cleaned row, with label = confirmed."""
-    stages = category_indexers() + [assembler(COUNTY_FEATURES)]
-    model = Pipeline(stages=stages).fit(clean)
-    return (model.transform(clean)
+    indexed = category_joiner(index_categories(clean, COUNTY_CATEGORIES), COUNTY_CATEGORIES)(clean)
+    return (assembler(COUNTY_FEATURES).transform(indexed)
             .select("record_id", vector_to_array("features").alias("features"),
                     F.col("confirmed").cast("double").alias("label")))
 

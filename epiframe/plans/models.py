@@ -9,19 +9,22 @@ therefore always land on the same side.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions import absolute_error
+from epiframe.functions import absolute_error, seeded_uniform
 from epiframe.operators import counties as cty
 from epiframe.operators import diagnostics as diag
 from epiframe.operators import features as feat
+from epiframe.operators import forecasting
 from epiframe.operators import models as mdl
+from epiframe.operators.county_model import fit_county_model
 from epiframe.operators.sampling import train_test_split
-from epiframe.session import run_folder
-from epiframe.sources.files import read_written_predictions, write_predictions
+from epiframe.session import checkpoint_root, run_folder
+from epiframe.sources.files import read_written_predictions, write_predictions, write_run_report
 from epiframe.sources.tables import county_reports
 
 COMPARISON_SEED = 1234
@@ -82,11 +85,7 @@ def fit_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """County-model boosted trees fitted on all county-model rows and their
     prediction for every row."""
     rows = _county_model_rows(spark, tables_dir)
-    train = mdl.training_frame(rows)
-    pipe = mdl.gbt_pipeline(feat.COUNTY_FEATURES, seed=MODEL_SEED, categories=feat.COUNTY_CATEGORIES)
-    model = pipe.fit(train)
-    train.unpersist()
-    return model.transform(rows).select("record_id", "label", "prediction")
+    return fit_county_model(rows, seed=MODEL_SEED).predict(rows).select("record_id", "label", "prediction")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +102,8 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validate_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean five-fold RMSE of every ridge / elastic-net setting on the
-    comparison's training rows, with the chosen setting marked."""
+    comparison's training rows, with the chosen setting marked. The model
+    refitted with it is saved in the run's folder."""
     rows = _comparison_rows(spark, tables_dir, COMPARISON_FEATURES)
     train, _ = train_test_split(rows, seed=COMPARISON_SEED)
     train = mdl.training_frame(train)
@@ -111,6 +111,7 @@ def cross_validate_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
         result = mdl.cross_validate(train, fold_seed=MODEL_SEED)
     finally:
         train.unpersist()
+    result.model.write().save(f"{run_folder(spark, 'cross_validate_ridge')}/tuned_model")
     out = [(reg, mix, float(avg), i == result.chosen)
            for i, ((reg, mix), avg) in enumerate(zip(result.settings, result.avg_rmse))]
     return spark.createDataFrame(out, "reg_param double, elastic_net_param double, avg_rmse double, "
@@ -138,11 +139,12 @@ def compare(rows: DataFrame, out_dir: str, seed: int = COMPARISON_SEED) -> Compa
         tuning = mdl.cross_validate(train, fold_seed=MODEL_SEED)
     finally:
         train.unpersist()
-    scored = diag.union_predictions({
-        "Linear Regression": ridge.transform(test),
-        "Random Forest": forest.transform(test),
-        "Cross Validation": tuning.model.transform(test),
-    }).select("model", F.col("label").alias("actual"), "prediction")
+    models = {"Linear Regression": ridge, "Random Forest": forest, "Cross Validation": tuning.model}
+    scored = test
+    for name, model in models.items():  # one pass over the test rows for all models
+        scored = model.setPredictionCol(name).transform(scored)
+    scored = scored.select(F.col("label").alias("actual"), F.inline(F.array(
+        *[F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction")) for name in models])))
     write_predictions(scored, out_dir)
     written = read_written_predictions(rows.sparkSession, out_dir)
     scores = diag.regression_metrics(written, rows_col="test_rows").select("model", "test_rows", "rmse", "r2")
@@ -181,28 +183,43 @@ class StateForest:
 def state_forest_fit(county_rows: DataFrame, seed: int = MODEL_SEED) -> StateForest:
     """Aggregate per state, split states by a seeded hash of the name, fit a
     50-tree forest on the six standardised aggregates of training states
-    (label: total confirmed) and score the test states."""
-    states = cty.state_features(county_rows).withColumn("label", F.col("total_confirmed")).persist()
-    train, test = train_test_split(states, seed=seed, key="province_state")
+    (label: total confirmed) and score the test states.
+
+    Of two or more states each side gets at least one: where all fall on one
+    side, the state nearest the limit changes over.
+    """
+    mdl.warn_on_leak(cty.STATE_FEATURES, "total_confirmed")
+    checkpoint_root(county_rows.sparkSession)
+    states = (cty.state_features(county_rows).withColumn("label", F.col("total_confirmed"))
+              .withColumn("_draw", seeded_uniform(seed, "province_state")).checkpoint())
+    draws = states.agg(F.min("_draw").alias("low"), F.max("_draw").alias("high")).first()
+    limit = 0.8
+    if draws["low"] is not None:
+        limit = min(max(limit, math.nextafter(draws["low"], 1)), draws["high"])
+    train, test = states.where(F.col("_draw") < limit), states.where(F.col("_draw") >= limit)
     n_train, n_test = train.count(), test.count()
     if n_train == 0 or n_test == 0:
-        states.unpersist()
         raise EmptySplitError(f"state split left {n_train} training and {n_test} test states")
     model = mdl.forest_pipeline(cty.STATE_FEATURES, trees=50, depth=10, seed=seed).fit(train)
     preds = (model.transform(test)
              .select("province_state", "label", "prediction",
                      absolute_error("label", "prediction").alias("abs_error")))
-    m = diag.regression_metrics(preds.withColumn("_g", F.lit(1)), ["_g"], "label", "prediction").first()
+    scores = mdl.evaluate(preds)
     order = [F.col("abs_error").desc(), F.col("province_state").asc_nulls_last()]
     top = (preds.orderBy(*order).limit(10)
            .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
            .select("rank", "province_state", "label", "prediction", "abs_error"))
-    return StateForest(preds, m["rmse"], m["r2"], top, n_test)
+    return StateForest(preds, scores["rmse"], scores["r2"], top, n_test)
 
 
 def state_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-state predictions and absolute errors of the state forest."""
-    return state_forest_fit(county_reports(spark, tables_dir)).predictions
+    """Test-state predictions and absolute errors of the state forest. The run's
+    folder gets a report of its scores and ten largest errors."""
+    fit = state_forest_fit(county_reports(spark, tables_dir))
+    write_run_report(spark, f"{run_folder(spark, 'state_forest')}/report",
+                     {"test states": fit.test_states, "test RMSE": fit.rmse, "test R2": fit.r2},
+                     {"largest errors": fit.largest_errors})
+    return fit.predictions
 
 
 def state_forest_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,20 +253,14 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
     (state, county) pairs with the highest mean test prediction."""
     rows = cty.clean_for_county_model(county_rows).withColumn("label", F.col("confirmed"))
     train, test = train_test_split(rows, seed=seed)
-    train = mdl.training_frame(train)
-    try:
-        model = mdl.gbt_pipeline(feat.COUNTY_FEATURES, seed=seed,
-                                 categories=feat.COUNTY_CATEGORIES).fit(train)
-    finally:
-        train.unpersist()
-    scored = model.transform(test)
+    scored = fit_county_model(train, seed=seed).predict(test)
     # One pass over the scored rows: per (state, county) counts, mean
     # prediction and squared-error sums; the test RMSE comes from these.
     err = F.col("prediction") - F.col("label")
     means = (scored.groupBy("province_state", "admin2")
              .agg(F.count(F.lit(1)).alias("test_rows"), F.avg("prediction").alias("avg_predicted_confirmed"),
                   F.sum(err * err).alias("_sse"))
-             .persist())
+             .checkpoint())
     scores = means.agg(F.sqrt(F.sum("_sse") / F.sum("test_rows")).alias("rmse"),
                        F.sum("test_rows").alias("rows")).first()
     rmse, n_test = scores["rmse"], scores["rows"]
@@ -264,8 +275,12 @@ def county_hotspots_fit(county_rows: DataFrame, k: int = 10, seed: int = MODEL_S
 
 
 def county_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten state-county pairs with the highest mean predicted confirmed."""
-    return county_hotspots_fit(county_reports(spark, tables_dir)).hotspots
+    """Ten state-county pairs with the highest mean predicted confirmed. The run's
+    folder gets a report of the test RMSE and ten test predictions."""
+    fit = county_hotspots_fit(county_reports(spark, tables_dir))
+    write_run_report(spark, f"{run_folder(spark, 'county_hotspots')}/report",
+                     {"test rows": fit.test_rows, "test RMSE": fit.test_rmse}, {"test predictions": fit.preview})
+    return fit.hotspots
 
 
 def county_model_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,6 +297,18 @@ def county_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(fit.test_rows, fit.test_rmse)], "test_rows bigint, test_rmse double")
 
 
+# Forecasts -------------------------------------------------------------------
+
+def forecast_county_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every area's confirmed cases a week ahead, for the last fifth of the feed's
+    days. The run's folder gets a report of the errors beside those of no change."""
+    fit = forecasting.forecast_county_cases(county_reports(spark, tables_dir))
+    write_run_report(spark, f"{run_folder(spark, 'forecast_county_cases')}/report", {
+        "last training date": str(fit.cutoff), "test RMSE": fit.rmse, "test R2": fit.r2,
+        "test RMSE of no change": fit.no_change_rmse})
+    return fit.predictions
+
+
 # Reference SQL (DuckDB dialect) ---------------------------------------------
 
 _COMPARE_CLEAN = f"""

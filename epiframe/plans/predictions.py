@@ -90,6 +90,11 @@ def prediction_integrity_check(spark: SparkSession, tables_dir: str) -> DataFram
                                           county_reports(spark, tables_dir))
 
 
+def paired_model_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of models, whether one is really better on their common records."""
+    return ops.paired_model_test(model_predictions(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) ---------------------------------------------
 
 PREDICTION_ERRORS_SQL = """
@@ -196,3 +201,18 @@ SELECT g.model, CAST(SUM(n) AS BIGINT) AS rows, CAST(SUM(n - 1) AS BIGINT) AS co
 FROM g LEFT JOIN rec ON g.record_id = rec.record_id
 GROUP BY g.model
 """
+
+PAIRED_MODEL_TEST_SQL = """
+WITH e AS (SELECT model, record_id,
+                  CASE WHEN MIN(e) = MAX(e) THEN MIN(e) ELSE AVG(e) END AS e
+           FROM (SELECT model, record_id, (prediction - actual) * (prediction - actual) AS e
+                 FROM model_predictions WHERE record_id IS NOT NULL) s
+           GROUP BY model, record_id),
+t AS (SELECT a.model AS model_a, b.model AS model_b, COUNT(*) AS common_records,
+             COUNT(*) FILTER (WHERE a.e < b.e) AS a_closer, COUNT(*) FILTER (WHERE b.e < a.e) AS b_closer,
+             AVG(a.e - b.e) AS mean_difference, STDDEV_SAMP(a.e - b.e) / SQRT(COUNT(*)) AS standard_error
+      FROM e a JOIN e b ON a.record_id = b.record_id AND a.model < b.model GROUP BY a.model, b.model)
+SELECT *, CASE WHEN mean_difference < -1.96 * standard_error THEN model_a
+               WHEN mean_difference > 1.96 * standard_error THEN model_b END AS better
+FROM t
+"""

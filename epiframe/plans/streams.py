@@ -8,11 +8,17 @@ checkpoints live under a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiframe.functions import unix_micros
+from epiframe.operators.counties import clean_for_county_model
+from epiframe.operators.county_model import fit_county_model
 from epiframe.session import run_folder
 from epiframe.sources.loaders import FeedTables
-from epiframe.sources.tables import COUNTY_REPORT_SCHEMA
+from epiframe.sources.tables import COUNTY_REPORT_SCHEMA, county_reports
 from epiframe.streaming import jobs
 
 
@@ -58,6 +64,21 @@ def stream_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_totals(spark, tables.totals)
 
 
+NEW_SINCE = dt.datetime(2020, 12, 1)
+
+
+def score_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of a county model, trained and saved once on the records loaded
+    before 1 December 2020, for those that arrive from then on."""
+    root = run_folder(spark, "score_new_reports")
+    known = clean_for_county_model(county_reports(spark, tables_dir)
+                                   .where(F.unix_micros("loaded_at") < unix_micros(NEW_SINCE)))
+    fit_county_model(known.distinct().withColumn("label", F.col("confirmed"))).save(f"{root}/model")
+    jobs.county_scores_stream(spark, _source(tables_dir, "county_reports"), f"{root}/model", f"{root}/scores",
+                              f"{root}/_checkpoint", NEW_SINCE).awaitTermination()
+    return jobs.read_scores(spark, f"{root}/scores")
+
+
 _VALID = """confirmed IS NOT NULL AND deaths IS NOT NULL AND confirmed >= 0
    AND admin2 IS NOT NULL AND province_state IS NOT NULL AND country_region IS NOT NULL"""
 

@@ -10,6 +10,9 @@ merge, so a restart that replays the last micro-batch changes nothing:
   date, merged into a table partitioned by snapshot_date.
 * ``model_metrics_stream``    - per-model R-squared and RMSE from a stateful
   streaming aggregate; each batch replaces the updated models' rows.
+* ``county_scores_stream``    - predictions of a saved county model for records
+  loaded since a given time; each batch has a folder of its own, which a replay
+  replaces.
 * ``state_totals_stream``     - latest value per area and day merged into a
   state table, then totals recomputed for the report dates a batch touched.
 
@@ -19,6 +22,7 @@ what has landed and stops; start again later to pick up new files.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from epiframe.operators.cleaning import drop_missing
+from epiframe.operators.county_model import load_county_model
 from epiframe.operators.ranking import top_k
 from epiframe.operators.sizing import bounded_broadcast
 from epiframe.sources.loaders import (FeedTables, rows_on_dates, load_county_feed, read_latest,
                                       read_table_if_exists, upsert_latest, write_by_partition)
+from epiframe.functions import unix_micros
 from epiframe.sources.tables import COUNTRY_SNAPSHOT_SCHEMA, COUNTY_REPORT_SCHEMA, MODEL_PREDICTION_SCHEMA
 
 
@@ -197,3 +204,35 @@ def state_totals_stream(spark: SparkSession, source: StreamSource, tables: Total
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     return (spark.read.schema(TOTALS_SCHEMA).parquet(table)
             .select("province_state", "report_date", "areas", "total_confirmed", "total_deaths"))
+
+
+# Scores of new county records --------------------------------------------------------
+
+SCORES_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("actual", T.DoubleType()),
+    T.StructField("prediction", T.DoubleType()),
+])
+
+MODEL_INPUTS = ["province_state", "admin2", "lat", "lon", "deaths"]
+
+
+def county_scores_stream(spark: SparkSession, source: StreamSource, model_folder: str, table: str, checkpoint: str,
+                         since: dt.datetime, available_now: bool = True) -> StreamingQuery:
+    """Score records loaded at or after ``since`` (UTC) that have all inputs of the
+    county model saved in ``model_folder``. A new checkpoint needs a new table."""
+    model = load_county_model(spark, model_folder)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        fresh = drop_missing(batch.where(F.unix_micros("loaded_at") >= unix_micros(since)), MODEL_INPUTS)
+        rows = fresh.select("record_id", F.col("confirmed").cast("double").alias("actual"), "province_state", "admin2",
+                            "lat", "lon", F.col("deaths").cast("double").alias("deaths")).distinct()
+        model.predict(rows).select("record_id", "actual", "prediction").write.mode("overwrite").parquet(f"{table}/batch={epoch}")
+    return _start(_read_stream(spark, source, COUNTY_REPORT_SCHEMA), handle, checkpoint, available_now=available_now)
+
+
+def read_scores(spark: SparkSession, table: str) -> DataFrame:
+    """One row per scored record; equal records get equal scores, whatever batch they came in."""
+    scores = read_table_if_exists(spark, table, SCORES_SCHEMA)
+    return (spark.createDataFrame([], SCORES_SCHEMA) if scores is None
+            else scores.select(*SCORES_SCHEMA.fieldNames()).distinct())

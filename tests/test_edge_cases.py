@@ -212,12 +212,18 @@ def test_revision_order_matches_timestamp_then_record_id(spark):
 
 
 def test_indexer_orders_by_frequency_and_keeps_unseen_and_null(spark):
-    from epiframe.operators.features import category_indexers
+    from epiframe.operators.features import category_joiner
     train = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "admin2 string")
-    model = category_indexers(["admin2"])[0].fit(train)
+    add_index = category_joiner(index_categories(train, ["admin2"]), ["admin2"])
     apply = spark.createDataFrame([("c",), ("a",), ("b",), ("z",), (None,)], "admin2 string")
-    got = [r["admin2_index"] for r in model.transform(apply).collect()]
-    assert got == [0.0, 1.0, 2.0, 3.0, 3.0]
+    got = {r["admin2"]: r["admin2_index"] for r in add_index(apply).collect()}
+    assert got == {"c": 0.0, "a": 1.0, "b": 2.0, "z": 3.0, None: 3.0}
+
+
+def test_stacked_predictions_keep_copies_and_names(spark):
+    one = spark.createDataFrame([(1.0,), (1.0,)], "prediction double")
+    rows = diagnostics.union_predictions({"a": one, "b": one.limit(1)}).collect()
+    assert sorted((r["model"], r["prediction"]) for r in rows) == [("a", 1.0), ("a", 1.0), ("b", 1.0)]
 
 
 def test_standardize_uses_sample_deviation_and_zeroes_constant_columns(spark):

@@ -1,5 +1,6 @@
 """Model jobs: closed-form checks where one exists, laws otherwise."""
 
+import datetime as dt
 import math
 import os
 
@@ -77,6 +78,8 @@ def test_comparison_scores_same_test_rows_and_writes_folders(spark, sf0001, scra
     folders = sorted(f for f in os.listdir(out) if f.startswith("model="))
     assert folders == ["model=Cross Validation", "model=Linear Regression", "model=Random Forest"]
     clean = counties.clean_for_comparison(county_reports(spark, sf0001))
+    linear = models.linear_summary(spark, sf0001).first()
+    assert [scores["Linear Regression"][c] for c in ("rmse", "r2")] == pytest.approx([linear["rmse"], linear["r2"]])
     assert scores["Linear Regression"]["test_rows"] + result.tuning.model.summary.numInstances \
         == clean.count()
 
@@ -94,23 +97,31 @@ def test_leak_free_models_beat_the_train_mean(spark, sf0001):
         assert s["rmse"] < base
 
 
-def test_state_forest_predicts_within_train_labels(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_state_forest_predicts_within_train_labels(spark, data_root, size):
     from epiframe.operators import counties
-    from epiframe.operators.sampling import train_test_split
-    result = models.state_forest_fit(county_reports(spark, sf001))
-    states = counties.state_features(county_reports(spark, sf001))
-    train, test = train_test_split(states, seed=42, key="province_state")
-    labels = [r["total_confirmed"] for r in train.collect()]
+    feed = county_reports(spark, f"{data_root}/{size}")
+    result = models.state_forest_fit(feed)
     preds = result.predictions.collect()
-    assert len(preds) == test.count() > 0
+    tested = {r["province_state"] for r in preds}
+    labels = [r["total_confirmed"] for r in counties.state_features(feed).collect() if r["province_state"] not in tested]
+    assert tested and labels
     assert all(min(labels) - 1e-6 <= r["prediction"] <= max(labels) + 1e-6 for r in preds)
     assert result.largest_errors.count() == min(10, len(preds))
 
 
+def test_two_states_give_one_to_each_side(spark):
+    # Counties of made-up states; many name pairs, so that both usually fall on one side.
+    from epiframe.sources.tables import COUNTY_REPORT_SCHEMA
+    for i in range(4):
+        rows = [(n, n, "C", f"State {i}{n}", "Land", 1.0, 2.0, "key", dt.date(2020, 3, 2), 5 + n, 1,
+                 dt.datetime(2020, 3, 2), dt.datetime(2020, 3, 2), "f.csv") for n in range(2)]
+        assert models.state_forest_fit(spark.createDataFrame(rows, COUNTY_REPORT_SCHEMA)).predictions.count() == 1
+
+
 def test_state_forest_one_state_fails_clearly(spark):
     # A feed of one state, made up for the test: the split must leave one side empty.
     from epiframe.sources.tables import COUNTY_REPORT_SCHEMA
-    import datetime as dt
     row = (1, 10, "C", "Only State", "Land", 1.0, 2.0, "C, Only State, Land", dt.date(2020, 3, 2),
            5, 1, dt.datetime(2020, 3, 2, 1), dt.datetime(2020, 3, 2, 2), "f.csv")
     df = spark.createDataFrame([row], COUNTY_REPORT_SCHEMA)
@@ -167,3 +178,49 @@ def test_county_model_scores_count_the_test_side(spark, sf0001):
     _, test = train_test_split(clean, seed=42)
     assert scores["test_rows"] == test.count()
     assert math.isfinite(scores["test_rmse"])
+
+
+def _root(spark, job):
+    """Folders of all runs of a job."""
+    from epiframe.session import checkpoint_root
+    folder = checkpoint_root(spark).removeprefix("file:") + f"/epiframe/{job}"
+    return [os.path.join(folder, run) for run in os.listdir(folder)] if os.path.isdir(folder) else []
+
+
+def _new_run(spark, job, tables):
+    before = set(_root(spark, job))
+    rows = getattr(models, job)(spark, tables).collect()
+    run, = set(_root(spark, job)) - before
+    return rows, run
+
+
+@pytest.mark.parametrize("job,table", [("state_forest", "largest errors:"), ("county_hotspots", "test predictions:"),
+                                       ("forecast_county_cases", None)])
+def test_runs_leave_a_report(spark, sf0001, job, table):
+    _, run = _new_run(spark, job, sf0001)
+    lines = [line["value"] for line in spark.read.text(f"{run}/report", wholetext=True).collect()][0].split("\n")
+    assert any(line.startswith("test RMSE: ") for line in lines)
+    assert table is None or len(lines) > lines.index(table) + 2
+
+
+def test_tuned_model_is_kept(spark, sf0001):
+    from pyspark.ml.regression import LinearRegressionModel
+    rows, run = _new_run(spark, "cross_validate_ridge", sf0001)
+    chosen, = (r for r in rows if r["chosen"])
+    kept = LinearRegressionModel.load(f"{run}/tuned_model")
+    assert (kept.getRegParam(), kept.getElasticNetParam()) == (chosen["reg_param"], chosen["elastic_net_param"])
+
+
+def test_hotspot_means_are_those_of_the_test_predictions(spark, sf0001):
+    from epiframe.operators import counties
+    from epiframe.operators.county_model import fit_county_model
+    from epiframe.operators.sampling import train_test_split
+    clean = counties.clean_for_county_model(county_reports(spark, sf0001))
+    train, test = train_test_split(clean.withColumn("label", clean["confirmed"]), seed=42)
+    pairs = {}
+    for r in fit_county_model(train).predict(test).collect():
+        pairs.setdefault((r["province_state"], r["admin2"]), []).append(r["prediction"])
+    means = sorted(((-sum(p) / len(p), *place) for place, p in pairs.items()))[:10]
+    rows = models.county_hotspots(spark, sf0001).orderBy("rank").collect()
+    assert [(r["province_state"], r["admin2"]) for r in rows] == [m[1:] for m in means]
+    assert [r["avg_predicted_confirmed"] for r in rows] == pytest.approx([-m[0] for m in means])

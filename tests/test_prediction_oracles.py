@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from epiframe.operators import diagnostics as ops
 from epiframe.plans import predictions
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -19,6 +20,7 @@ CASES = [
     (predictions.preview_predictions, predictions.PREVIEW_PREDICTIONS_SQL),
     (predictions.predicted_hotspots, predictions.PREDICTED_HOTSPOTS_SQL),
     (predictions.prediction_integrity_check, predictions.PREDICTION_INTEGRITY_CHECK_SQL),
+    (predictions.paired_model_test, predictions.PAIRED_MODEL_TEST_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -94,3 +96,16 @@ def test_actual_vs_predicted_scores_its_sample(spark, sf001):
         assert rs[0]["sample_rmse"] == pytest.approx((sse / n) ** 0.5)
         assert rs[0]["sample_r2"] == pytest.approx(1 - sse / sst)
         assert rs[0]["line_end"] == max(max(a), max(p))
+
+
+def test_paired_test_names_the_closer_model_only_when_it_is_sure(spark):
+    # Made-up scores: b is always closer, c by chance only; copies and unkeyed rows change nothing.
+    rows = [("a", i, 0.0, 3.0 + i % 2) for i in range(50)] + [("b", i, 0.0, 1.0) for i in range(50)]
+    rows += [("c", i, 0.0, 1.0 if i % 2 else -1.2 + 0.4 * (i % 4 == 0)) for i in range(49)]
+    rows += [("a", 1, 0.0, 4.0)] * 2 + [("b", None, 0.0, 99.0), ("d", 3, 0.0, 1.0)]
+    df = spark.createDataFrame(rows, "model string, record_id long, actual double, prediction double")
+    found = {(r.model_a, r.model_b): r for r in ops.paired_model_test(df).collect()}
+    assert set(found) == {("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")}
+    assert (found["a", "b"].better, found["a", "b"].common_records, found["a", "b"].b_closer) == ("b", 50, 50)
+    assert found["b", "c"].better is None
+    assert (found["a", "d"].standard_error, found["a", "d"].better) == (None, None)

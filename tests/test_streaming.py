@@ -4,11 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from epiframe.operators.counties import clean_for_county_model
+from epiframe.operators.county_model import fit_county_model
 from epiframe.plans import streams
 from epiframe.sources.loaders import FeedTables
 from epiframe.sources.tables import COUNTY_REPORT_SCHEMA, country_snapshots, county_reports, model_predictions
 from epiframe.streaming import jobs
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 def _land(df, folder, name):
@@ -114,3 +116,40 @@ def test_streams_read_tables_of_several_part_files(spark, sf0001, scratch):
     table.repartition(3).write.parquet(f"{scratch}/model_predictions.parquet")
     found = streams.stream_model_metrics(spark, scratch)
     assert found.count() == table.select("model").distinct().count()
+
+
+def _scores(spark, scratch, name, files, model):
+    """Scores after landing the files one by one, with a restart after each."""
+    landing, table = os.path.join(scratch, f"landing-{name}"), os.path.join(scratch, f"scores-{name}")
+    for i, df in enumerate(files):
+        _land(df, landing, f"file{i}")
+        for _ in range(2):
+            jobs.county_scores_stream(spark, jobs.StreamSource(landing, glob="*.parquet"), model, table,
+                                      os.path.join(scratch, f"ckpt-{name}"), streams.NEW_SINCE).awaitTermination()
+    return {r.record_id: (r.actual, r.prediction) for r in jobs.read_scores(spark, table).collect()}
+
+
+def test_new_reports_are_scored_once_by_the_saved_model(spark, sf0001, scratch):
+    rows = streams.score_new_reports(spark, sf0001).collect()
+    _, expected = duckdb_rows(sf0001, """
+        SELECT DISTINCT record_id, CAST(confirmed AS DOUBLE) FROM county_reports
+        WHERE loaded_at >= '2020-12-01' AND province_state IS NOT NULL AND admin2 IS NOT NULL AND deaths IS NOT NULL
+          AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)""")
+    assert sorted((r.record_id, r.actual) for r in rows) == sorted(expected)
+    _, ((mean,),) = duckdb_rows(sf0001, """
+        SELECT AVG(confirmed) FROM county_reports
+        WHERE loaded_at < '2020-12-01' AND province_state IS NOT NULL AND admin2 IS NOT NULL AND deaths IS NOT NULL
+          AND NOT isnan(lat) AND NOT isnan(lon)""")
+    known = [r for r in rows if r.actual is not None]
+    assert sum((r.actual - r.prediction) ** 2 for r in known) < sum((r.actual - mean) ** 2 for r in known)
+
+
+def test_scores_do_not_depend_on_arrival_order_copies_or_restarts(spark, sf0001, scratch):
+    feed = county_reports(spark, sf0001)
+    model = os.path.join(scratch, "model")
+    fit_county_model(clean_for_county_model(feed.where("loaded_at < '2020-07-01'"))
+                     .withColumn("label", F.col("confirmed"))).save(model)
+    parts = [feed.where("report_date < '2021-01-01'"), feed.where("report_date >= '2021-01-01'")]
+    one = _scores(spark, scratch, "one", parts, model)
+    two = _scores(spark, scratch, "two", [*reversed(parts), parts[0].limit(500)], model)
+    assert one and one == two
