@@ -127,7 +127,7 @@ def current_values(df: DataFrame) -> DataFrame:
 def county_weekly_change(df: DataFrame) -> DataFrame:
     """Per area and report date: confirmed against the value seven days
     earlier, from the latest valid row of each day."""
-    cur = latest_per_area_day(valid_rows(df), ["record_id", "confirmed", "updated_at"])
+    cur = (valid_rows(df).groupBy(*AREA_DAY).agg(F.max_by("confirmed", revision_order()).alias("confirmed")))
     week_before = (Window.partitionBy("uid").orderBy(F.unix_date("report_date"))
                    .rangeBetween(-7, -7))
     last = F.first("confirmed").over(week_before)
@@ -189,7 +189,8 @@ def feed_quality_summary(df: DataFrame) -> DataFrame:
     records are all superseded except the one holding the day's greatest
     (updated_at, record_id), so no window ever spans an area's raw rows.
     """
-    rec = distinct_records(df)
+    rec = distinct_records(df.select("record_id", "uid", "admin2", "province_state", "country_region", "lat", "lon",
+                                     "report_date", "confirmed", "deaths", "updated_at", "loaded_at"))
     late = (F.unix_micros("loaded_at")
             >= _days_since_epoch_micros(F.unix_date("report_date") + F.lit(2)))
     bad_coords = (_missing("lat") | _missing("lon")

@@ -92,8 +92,7 @@ def best_models(metrics: DataFrame) -> DataFrame:
 
 
 def _summary_with_range(df: DataFrame) -> DataFrame:
-    """Per model: rows, mean, exact median, min and max of the residual, the
-    plain aggregates riding along in the median's first pass."""
+    """Per model: rows, mean, exact median, min and max of the residual."""
     res = df.select("model", residual().alias("residual"))
     extra = {"rows": F.count(F.lit(1)), "mean_residual": F.avg("residual"),
              "_min": F.min("residual"), "_max": F.max("residual")}
@@ -172,10 +171,11 @@ def largest_errors(df: DataFrame, k: int = 10) -> DataFrame:
 
 def preview_predictions(df: DataFrame, n: int = 10) -> DataFrame:
     """Per model: the ``n`` distinct rows with the smallest record ids."""
-    rows = (df.where(F.col("record_id").isNotNull())
-            .select("model", "record_id", "actual", "prediction").dropDuplicates())
+    rows = df.where(F.col("record_id").isNotNull()).select("model", "record_id", "actual", "prediction")
     order = [F.col("record_id").asc(), F.col("actual").asc(), F.col("prediction").asc()]
-    return (top_k(rows, ["model"], order, n, rank_col="row_no")
+    # Copies share a dense rank, so each task already drops all but its n first rows.
+    first = rows.withColumn("_place", F.dense_rank().over(Window.partitionBy("model").orderBy(*order))).where(F.col("_place") <= n)
+    return (first.drop("_place").distinct().transform(top_k, ["model"], order, n, "row_no")
             .select("model", "row_no", "record_id", "actual", "prediction"))
 
 

@@ -1,42 +1,30 @@
-"""Exact medians of a few very large groups without gathering a group.
+"""Exact medians of groups of any number and size.
 
 Spark's ``median`` is exact but keeps every distinct value of a group in one
-buffer; for three models that each hold a third of all prediction rows that
-means one task per model holding all its residuals. Here the rank of the
-middle values is found by narrowing: each pass counts a group's values in
-equal-width buckets over the current interval (a small hash aggregate,
-combined map-side), keeps the bucket holding the wanted rank, and repeats.
-Buckets hold their own min and max, so the next interval is made of actual
-values and floating-point rounding cannot lose a row. When the interval
-holds few enough values they are ranked with a window and the wanted rank
-is read off. Only bucket counts, never rows, reach the driver.
+buffer, which fails for a few models that each hold a third of all prediction
+rows. Here equal values are counted first, the distinct ones are sorted over
+all tasks by group and value, and running counts tell which of them hold the
+middle ranks of their group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
-FINAL_ROWS = 200_000
-MAX_PASSES = 64
-# Interval tables (two rows per group) are broadcast; this bounds their size.
-MAX_GROUPS = 50_000
+from epiframe.operators.ranking import running_total
+from epiframe.operators.sizing import bounded_broadcast
 
 
-def _targets(stats_rows, group_cols):
-    """Per group, the 1-based ranks of the lower and upper middle values."""
-    targets = []
-    for r in stats_rows:
-        n = r["_n"]
-        key = tuple(r[c] for c in group_cols)
-        for k in ((n + 1) // 2, n // 2 + 1):
-            targets.append({"key": key, "k": k, "below": 0,
-                            "lo": r["_min"], "hi": r["_max"], "count": n})
-    return targets
+def _join_groups(df: DataFrame, groups: DataFrame, group_cols: Sequence[str], how: str) -> DataFrame:
+    """Join on the group columns, NULL groups included; a short table is broadcast."""
+    renamed = bounded_broadcast(groups.withColumnsRenamed({c: f"_group_{c}" for c in group_cols}))
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_group_{c}"))
+    return df.join(renamed, same, how).drop(*[f"_group_{c}" for c in group_cols])
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -45,74 +33,23 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
     for an even count); NULLs are ignored and NaN is not expected.
 
     ``extra`` names further aggregates over the group's rows (all rows, NULLs
-    included; they may use ``value_col``) that ride along in the first pass
-    and appear in the result.
-    Suited to few groups; the driver holds a handful of numbers per group.
+    included) to return beside it; with them, groups without any value have a
+    row with a NULL median.
     """
     group_cols = list(group_cols)
-    extra = dict(extra or {})
-    spark = df.sparkSession
-    base = df.select(*group_cols, value_col, F.col(value_col).cast("double").alias("_v"))
-    vals = base.where(F.col("_v").isNotNull()).drop(value_col)
-    stats_df = (base.groupBy(*group_cols)
-                .agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-                     *[agg.alias(name) for name, agg in extra.items()]))
-    stats = stats_df.limit(MAX_GROUPS + 1).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"exact_median narrows at most {MAX_GROUPS} groups at once, got {len(stats)}")
-    extras = spark.createDataFrame([tuple(r[c] for c in group_cols + list(extra)) for r in stats],
-                                   T.StructType([stats_df.schema[c] for c in group_cols + list(extra)]))
-    stats = [r for r in stats if r["_n"] > 0]
-    targets = _targets(stats, group_cols)
-    group_schema = [f for f in df.schema.fields if f.name in group_cols]
-    group_schema = sorted(group_schema, key=lambda f: group_cols.index(f.name))
-
-    def interval_frame(active):
-        fields = list(group_schema) + [T.StructField("_t", T.IntegerType()),
-                                       T.StructField("_lo", T.DoubleType()),
-                                       T.StructField("_hi", T.DoubleType())]
-        rows = [tuple(targets[i]["key"]) + (i, float(targets[i]["lo"]), float(targets[i]["hi"]))
-                for i in active]
-        return spark.createDataFrame(rows, T.StructType(fields))
-
-    active = [i for i, t in enumerate(targets) if t["count"] > FINAL_ROWS and t["lo"] < t["hi"]]
-    passes = 0
-    while active and passes < MAX_PASSES:
-        passes += 1
-        iv = F.broadcast(interval_frame(active))
-        within = vals.join(iv, group_cols).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        span = F.col("_hi") - F.col("_lo")
-        bucket = F.least(F.floor(F.lit(float(BUCKETS)) * (F.col("_v") - F.col("_lo")) / span),
-                         F.lit(BUCKETS - 1)).cast("int")
-        hist = (within.groupBy("_t", bucket.alias("_b"))
-                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-                .collect())
-        by_target: dict[int, list] = {}
-        for r in hist:
-            by_target.setdefault(r["_t"], []).append(r)
-        for i in active:
-            t = targets[i]
-            acc = t["below"]
-            for r in sorted(by_target.get(i, []), key=lambda r: r["_b"]):
-                if acc + r["_c"] >= t["k"]:
-                    t["below"], t["lo"], t["hi"], t["count"] = acc, r["_bmin"], r["_bmax"], r["_c"]
-                    break
-                acc += r["_c"]
-        active = [i for i in active if targets[i]["count"] > FINAL_ROWS and targets[i]["lo"] < targets[i]["hi"]]
-
-    fields = list(group_schema) + [T.StructField("_t", T.IntegerType()),
-                                   T.StructField("_lo", T.DoubleType()),
-                                   T.StructField("_hi", T.DoubleType()),
-                                   T.StructField("_rank", T.LongType())]
-    rows = [tuple(t["key"]) + (i, float(t["lo"]), float(t["hi"]), int(t["k"] - t["below"]))
-            for i, t in enumerate(targets)]
-    final_iv = spark.createDataFrame(rows, T.StructType(fields))
-    # An interval of one value is the answer itself; the others are ranked.
-    settled = final_iv.where(F.col("_lo") == F.col("_hi")).select(*group_cols, F.col("_lo").alias("_v"))
-    open_iv = F.broadcast(final_iv.where(F.col("_lo") < F.col("_hi")))
-    cand = (vals.join(open_iv, group_cols)
-            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
-    picked = (cand.withColumn("_pos", F.row_number().over(Window.partitionBy("_t").orderBy("_v")))
-              .where(F.col("_pos") == F.col("_rank")).select(*group_cols, "_v"))
-    medians = settled.unionByName(picked).groupBy(*group_cols).agg(F.avg("_v").alias(out_col))
-    return F.broadcast(extras).join(medians, group_cols, "left") if extra else medians
+    values = (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
+              .agg(F.count("*").alias("_c")))
+    ranked = running_total(values, [*group_cols, "_v"], "_c", "_upto")
+    spans = ranked.groupBy(*group_cols).agg(F.min(F.col("_upto") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+
+    def holds(rank: str) -> Column:
+        at = F.col("_start") + F.expr(rank)
+        return (F.col("_upto") - F.col("_c") <= at) & (at < F.col("_upto"))
+
+    middle = _join_groups(ranked, spans, group_cols, "inner").groupBy(*group_cols).agg(
+        ((F.max(F.when(holds("(_n - 1) div 2"), F.col("_v"))) + F.max(F.when(holds("_n div 2"), F.col("_v")))) / 2)
+        .alias(out_col))
+    if not extra:
+        return middle
+    others = df.groupBy(*group_cols).agg(*[agg.alias(name) for name, agg in extra.items()])
+    return _join_groups(others, middle, group_cols, "left")

@@ -65,3 +65,22 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
     return (ordered.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + local)
             .drop("_part", "_mono", "_offset"))
+
+
+def running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add up ``amount`` over all rows in the order of the columns ``order``, which
+    no two rows may share, each row included, without a single-task window.
+
+    Like ``global_row_number``: a range-partitioned copy is checkpointed, rows are
+    added up within each partition, and the partitions' sums give the offsets.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (spread.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+               .select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (spread.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.sum(amount).over(within)).drop("_part", "_offset"))

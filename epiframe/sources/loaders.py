@@ -205,7 +205,9 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
 def load_snapshot_files(spark: SparkSession, path: str, table: str, quarantine: str) -> None:
     """Load snapshot files into ``table`` (partitioned by snapshot_date, the
     dates present overwritten on rerun) and rows missing a required field
-    into ``quarantine``. Copies of a (country, snapshot_date) load once."""
+    into ``quarantine``. Copies of a (country, snapshot_date) load once.
+
+    Quarantined rows of other dates stay; those without a date add up."""
     rows = read_snapshot_files(spark, path)
     missing = F.lit(False)
     for c in REQUIRED_SNAPSHOT_FIELDS:
@@ -214,7 +216,11 @@ def load_snapshot_files(spark: SparkSession, path: str, table: str, quarantine:
     write_by_partition(flagged.where(~F.col("_missing")).drop("_missing")
                        .distinct(),
                        table, "snapshot_date", ["country"], mode="overwrite")
-    flagged.where(F.col("_missing")).drop("_missing").write.mode("overwrite").parquet(quarantine)
+    bad = flagged.where(F.col("_missing")).drop("_missing")
+    known = read_table_if_exists(spark, quarantine, COUNTRY_SNAPSHOT_SCHEMA)
+    if known is not None:
+        bad = bad.unionByName(known.where(F.col("snapshot_date").isNull())).checkpoint()
+    write_by_partition(bad.distinct(), quarantine, "snapshot_date", ["country"], mode="overwrite")
 
 
 def read_snapshot_table(spark: SparkSession, table: str) -> DataFrame:

@@ -102,9 +102,7 @@ def test_small_sample_takes_every_row(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 1001])
-def test_exact_median_narrowing(spark, monkeypatch, n):
-    monkeypatch.setattr(quantiles, "FINAL_ROWS", 10)
-    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+def test_exact_median(spark, n):
     rnd = random.Random(n)
     values = [rnd.choice([rnd.gauss(0, 1), 0.5, 0.5, 1e9, -3.0]) for _ in range(n)]
     df = spark.createDataFrame([("g", v) for v in values] + [("h", 2.0)] * 50, "g string, v double")
@@ -115,6 +113,16 @@ def test_exact_median_narrowing(spark, monkeypatch, n):
     assert got["h"] == 2.0
 
 
+def test_exact_median_of_very_many_groups_and_of_null_ones(spark):
+    df = spark.range(180_000).select((F.col("id") % 60_000).alias("g"), F.col("id").cast("double").alias("v"))
+    medians = quantiles.exact_median(df, ["g"], "v")
+    assert medians.where(F.col("median") == F.col("g") + 60_000).count() == medians.count() == 60_000
+    odd = spark.createDataFrame([(None, 1.0), (None, 4.0), ("a", None), ("b", 3.0), ("b", None)], "g string, v double")
+    rows = quantiles.exact_median(odd, ["g"], "v", extra={"n": F.count("*")}).collect()
+    assert {r["g"]: (r["n"], r["median"]) for r in rows} == {None: (2, 2.5), "a": (1, None), "b": (2, 3.0)}
+    assert quantiles.exact_median(odd.limit(0), ["g"], "v").count() == 0
+
+
 def test_global_row_number_over_many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:

@@ -101,6 +101,16 @@ def test_snapshot_files_load_with_quarantine_and_rerun(spark, scratch):
     assert [f.name for f in loaders.read_snapshot_table(spark, table).schema.fields] == \
         [f.name for f in COUNTRY_SNAPSHOT_SCHEMA.fields]
     assert spark.read.parquet(quarantine).count() == 1
+    later = os.path.join(scratch, "later")
+    _write_snapshot_files(later, {"2020-08-09": [",9,0,0,9,0,0,0,0.0,0.0,0.0,7,0,,Boreal Zone"],
+                                  "__HIVE_DEFAULT_PARTITION__": ["Ardlor,9,0,0,9,0,0,0,0.0,0.0,0.0,7,0,,Boreal Zone"]})
+    other = os.path.join(scratch, "other")
+    _write_snapshot_files(other, {"__HIVE_DEFAULT_PARTITION__": ["Zura,9,0,0,9,0,0,0,0.0,0.0,0.0,7,0,,Boreal Zone"]})
+    for folder in (later, other, later):
+        loaders.load_snapshot_files(spark, folder, table, quarantine)
+    kept = loaders.read_snapshot_table(spark, quarantine).collect()
+    assert sorted((str(r["snapshot_date"]), str(r["country"])) for r in kept) == [
+        ("2020-07-26", "None"), ("2020-08-09", "None"), ("None", "Ardlor"), ("None", "Zura")]
 
 
 def test_snapshot_files_with_wrong_header_fail(spark, scratch):
