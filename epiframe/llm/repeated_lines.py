@@ -4,13 +4,16 @@ An exact set-similarity join on the lines' distinct words. Words are ordered
 from rare to frequent by counts over the whole corpus; two lines that are
 alike must share a word among the first few of that order (prefix filter), far
 enough to the front (positional filter), and be of similar length. Lines with
-equal word sets are one class before the join. A 64-bit map of each word set,
-in which every word flips one bit, drops the pairs that differ in more bits
-than alike sets can differ in words.
+equal word sets are one class before the join, and words that only one class
+has among its first few are left out of it. A 128-bit map of each word set, in
+which every word flips one bit, drops the pairs that differ in more bits than
+alike sets can differ in words.
 
 Candidates are verified on the whole word sets in two rounds: first every line
 with the closest earlier line, then, for lines without a match so far, every
 earlier candidate. So a family of n alike lines costs about n verifications.
+Bit tables of fixed size tell the tasks which words and lines are asked for; a
+full one only lets more of them through.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ COUNT_BITS = 16
 FEWEST_WORDS = 1
 PERCENT = 80
 BLOCK = 5000
+TABLE_BITS = 26
 _NEWLINE = 10
 
 
@@ -69,13 +73,28 @@ def _counts(df: DataFrame, text: str) -> np.ndarray:
     return out
 
 
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """Table of 2^TABLE_BITS bits in which the whole numbers of column `key` have theirs set."""
+    at = F.pmod(F.col("key").cast("long"), F.lit(1 << TABLE_BITS))
+    bit = F.expr(f"shiftleft(1L, int(pmod(pmod(cast(key AS long), {1 << TABLE_BITS}), 64)))")
+    rows = keys.groupBy((at / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << TABLE_BITS - 6, np.int64)
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys.astype(np.int64) % (1 << TABLE_BITS)
+    return (table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
 def _least_common(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Fewest common words of two alike sets of these sizes."""
     return -(-percent * (one + other) // (100 + percent))
 
 
 def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int) -> pa.Array:
-    """Per text the structs (line, set_key, size, bits, prefix) of its lines.
+    """Per text the structs (line, set_key, size, bits, more, prefix) of its lines.
 
     The prefix holds half of each word's hash: words that share it only give
     more candidates.
@@ -87,10 +106,11 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(np.append(starts, len(line)))
     keys = np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)
-    bits = (np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts)
-            if len(starts) else np.zeros(0, np.uint64))
+    flips, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
+    bits, more = (np.bitwise_xor.reduceat(np.where(half, flips, 0), starts) if len(starts) else np.zeros(0, np.uint64)
+                  for half in (~upper, upper))
     chosen = size >= fewest
-    starts, size, keys, bits = starts[chosen], size[chosen], keys[chosen], bits[chosen]
+    starts, size, keys, bits, more = starts[chosen], size[chosen], keys[chosen], bits[chosen], more[chosen]
     number = line[starts] if len(starts) else starts
     # A small set is alike only to its equals, which one class holds already.
     length = np.where(100 * size >= percent * (size + 1), size - -(-percent * size // 100) + 1, 0)
@@ -101,8 +121,8 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     owner = np.searchsorted(first, number, "right") - 1
     lines = pa.StructArray.from_arrays(
         [pa.array((number - first[owner]).astype(np.int32)), pa.array(mix(keys).view(np.int64)),
-         pa.array(size.astype(np.int32)), pa.array(bits.view(np.int64)), prefix],
-        names=["line", "set_key", "size", "bits", "prefix"])
+         pa.array(size.astype(np.int32)), pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), prefix],
+        names=["line", "set_key", "size", "bits", "more", "prefix"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32)), lines)
 
 
@@ -117,7 +137,8 @@ def _candidates(members: DataFrame, percent: int, best_only: bool) -> DataFrame:
         for table in whole_buckets(batches):
             bucket, size = table["bucket"].to_numpy(), table["size"].to_numpy().astype(np.int64)
             place, block = table["place"].to_numpy().astype(np.int64), table["block"].to_numpy()
-            key, bits = table["set_key"].to_numpy(), table["bits"].to_numpy().view(np.uint64)
+            key = table["set_key"].to_numpy()
+            bits, more = (table[half].to_numpy().view(np.uint64) for half in ("bits", "more"))
             doc, line = table["doc"].to_numpy(), table["line"].to_numpy()
             is_open, mixed = table["is_open"].to_numpy(), table["mixed"].to_numpy()
             order = np.lexsort((key, line, doc))
@@ -134,7 +155,8 @@ def _candidates(members: DataFrame, percent: int, best_only: bool) -> DataFrame:
                 two = np.arange(len(one)) - np.repeat(
                     np.cumsum(partners[at:to]) - partners[at:to], partners[at:to]) + low[one]
                 needed = _least_common(size[one], size[two], percent)
-                apart = np.bitwise_count(bits[one] ^ bits[two]).astype(np.int64)
+                apart = (np.bitwise_count(bits[one] ^ bits[two]).astype(np.int64)
+                         + np.bitwise_count(more[one] ^ more[two]))
                 fits = (apart <= size[one] + size[two] - 2 * needed) & (key[one] != key[two])
                 fits &= np.minimum(size[one] - place[one], size[two] - place[two]) + np.minimum(
                     place[one], place[two]) >= needed
@@ -171,44 +193,64 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     base = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("__body"))
     base = base.withColumn("text_hash", F.xxhash64("__body"))
     counts = _counts(base, "__body")
-    kind = "array<struct<line: int, set_key: long, size: int, bits: long, prefix: array<int>>>"
+    kind = "array<struct<line: int, set_key: long, size: int, bits: long, more: long, prefix: array<int>>>"
     lines = written(
         map_texts(base, "__body", ["doc", "text_hash"], f"lines {kind}",
                   lambda texts: [_line_table(texts, counts, fewest, percent)])
         .select("doc", "text_hash", F.inline("lines")), "repeated_lines")
-    firsts = lines.groupBy("set_key").agg(F.min(F.struct("doc", "text_hash", "line", "size", "bits", "prefix")).alias("f"))
+    firsts = lines.groupBy("set_key").agg(
+        F.min(F.struct("doc", "text_hash", "line", "size", "bits", "more", "prefix")).alias("f"))
     classes = written(firsts.select("set_key", "f.*"), "repeated_lines")
-    tokens = classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits",
-                            F.posexplode("prefix").alias("place", "token"))
-    often = tokens.groupBy("token").agg(F.count("*").alias("n")).where(f"n > {BLOCK}")
+    held = checkpointed(classes.select(F.explode("prefix").alias("key")).groupBy("key").count().where("count > 1"))
+    shared_words = _bit_table(held)
+
+    def shared_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column(batch.num_columns - 1)
+            token = prefix.flatten().to_numpy()
+            ends = np.append(0, np.cumsum(prefix.value_lengths().to_numpy()))
+            kept = np.flatnonzero(_in_table(shared_words, token))
+            place = (kept - np.repeat(ends[:-1], np.diff(ends))[kept]).astype(np.int32)
+            found = pa.StructArray.from_arrays([pa.array(place), pa.array(token[kept])], names=["place", "token"])
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(kept, ends).astype(np.int32)), found)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=batch.schema.names)
+
+    narrow = classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits", "more", "prefix")
+    tokens = narrow.mapInArrow(
+        shared_prefix, "doc long, line int, set_key long, size int, bits long, more long, "
+        "prefix array<struct<place: int, token: int>>").select("*", F.inline("prefix")).drop("prefix")
+    often = held.where(F.col("count") > BLOCK).select(F.col("key").alias("token"), F.col("count").alias("n"))
     blocks = F.coalesce(F.ceil(F.col("n") / BLOCK).cast("int"), F.lit(1))
     members = (tokens.join(bounded_broadcast(often), "token", "left").withColumn("block", F.pmod("set_key", blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("doc", "line", "set_key", "size", "bits", "place", "block",
+               .select("doc", "line", "set_key", "size", "bits", "more", "place", "block",
                        (F.col("block") != F.col("other")).alias("mixed"),
                        F.when(blocks == 1, F.col("token").cast("long")).otherwise(
                            F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other"))).alias("bucket")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Later classes of the pairs whose whole word sets are alike."""
-        named = pairs.select(F.explode(F.array("earlier", "later")).alias("set_key")).distinct()
-        holders = classes.join(named, "set_key", "left_semi").select("doc", "text_hash").distinct()
-        texts = base.join(bounded_broadcast(holders.withColumnsRenamed({"doc": "d", "text_hash": "h"})),
-                          F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left_semi")
+        named = pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct()
+        asked = _bit_table(named)
 
         def compute(batch: pa.Array) -> list[pa.Array]:
             data, offsets = text_buffer(batch)
             hashes, line, first = line_sets(words(data, offsets), offsets)
             starts = np.flatnonzero(np.diff(line, prepend=-1))
-            keys = np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)
-            sets = pa.ListArray.from_arrays(pa.array(np.append(starts, len(line)).astype(np.int32)),
-                                            pa.array(hashes.view(np.int64)))
-            held = pa.StructArray.from_arrays([pa.array(mix(keys).view(np.int64)), sets], names=["set_key", "items"])
-            bounds = np.searchsorted(line[starts] if len(starts) else starts, first)
+            ends = np.append(starts, len(line))
+            keys = mix(np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)).view(np.int64)
+            kept = np.unique(keys, return_index=True)[1]  # copies within the batch once
+            kept = np.sort(kept[_in_table(asked, keys[kept])])
+            size = (ends[1:] - starts)[kept]
+            at = np.arange(size.sum()) + np.repeat(starts[kept] - np.cumsum(size) + size, size)
+            sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
+                                            pa.array(hashes[at].view(np.int64)))
+            held = pa.StructArray.from_arrays([pa.array(keys[kept]), sets], names=["set_key", "items"])
+            bounds = np.searchsorted(line[starts[kept]], first)
             return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), held)]
 
-        sets = (map_texts(texts, "__body", [], "held array<struct<set_key: long, items: array<long>>>", compute)
-                .select(F.inline("held")).join(named, "set_key", "left_semi").dropDuplicates(["set_key"]))
+        sets = (map_texts(base, "__body", [], "held array<struct<set_key: long, items: array<long>>>", compute)
+                .select(F.inline("held")).dropDuplicates(["set_key"]))
         joined = (pairs.join(sets.select(F.col("set_key").alias("earlier"), F.col("items").alias("a")), "earlier")
                   .join(sets.select(F.col("set_key").alias("later"), F.col("items").alias("b")), "later"))
         common = F.size(F.array_intersect("a", "b"))

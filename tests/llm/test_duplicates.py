@@ -1,5 +1,7 @@
 """Near-duplicates, repeated lines and benchmark items on small made-up texts."""
 
+import re
+from collections import Counter
 from math import comb
 
 import numpy as np
@@ -7,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from epiframe.llm.contamination import find_items, without_items
+from epiframe.llm.frames import read_table
 from epiframe.llm.near_duplicates import MISSED, REGISTERS, _pairs, near_duplicate_groups
-from epiframe.llm.repeated_lines import repeated_lines, without_repeated_lines
+from epiframe.llm.repeated_lines import document_lines, repeated_lines, without_repeated_lines
 
 WORDS = [f"w{i}" for i in range(40)]
 LONG = " ".join(WORDS)
@@ -74,3 +77,19 @@ def test_short_items_in_a_long_text(spark):
     items = spark.createDataFrame(list(short.items()), "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_items(docs, items, ["doc_id"]).collect()}
     assert found == {(1, n) for n in short}
+
+
+def test_repeated_lines_of_all_documents(spark, sf001):
+    documents = read_table(spark, sf001, "documents").orderBy("doc_id").collect()
+    holders, sizes, expected = {}, [], {}
+    for r in documents:
+        for number, line in enumerate((r.text or "").split("\n")):
+            found = set(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), line)))
+            common = Counter(i for word in found for i in holders.get(word, ()))
+            if any(100 * n >= 80 * (len(found) + sizes[i] - n) for i, n in common.items()):
+                expected.setdefault(r.doc_id, []).append(number)
+            for word in found:
+                holders.setdefault(word, []).append(len(sizes))
+            sizes.append(len(found))
+    assert len(expected) > 100
+    assert {r.doc_id: r.removed for r in document_lines(spark, sf001).collect()} == expected
