@@ -9,9 +9,10 @@ has among its first few are left out of it. A 128-bit map of each word set, in
 which every word flips one bit, drops the pairs that differ in more bits than
 alike sets can differ in words.
 
-Candidates are verified on the whole word sets in two rounds: first every line
-with the closest earlier line, then, for lines without a match so far, every
-earlier candidate. So a family of n alike lines costs about n verifications.
+Candidates are verified on the whole word sets in rounds: first every line with
+the closest earlier line, then, for lines without a match so far, with more and
+more of the next closest until none is left. So a family of n alike lines costs
+about n verifications.
 Bit tables of fixed size tell the tasks which words and lines are asked for; a
 full one only lets more of them through.
 """
@@ -27,26 +28,29 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import Words, mix, slices, text_buffer, words
 from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_buckets, written
-from epiframe.operators.sizing import bounded_broadcast
+from epiframe.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 
 COUNT_BITS = 16
 FEWEST_WORDS = 1
 PERCENT = 80
 BLOCK = 5000
 TABLE_BITS = 26
+GROWTH = 20
 _NEWLINE = 10
 
 
-def line_sets(found: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def line_sets(found: Words, offsets: np.ndarray,
+              counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of each line: hashes, line of each hash, first line of each text.
 
-    Lines are numbered through the batch; a text has one line more than it has
+    Words are in the order of their hashes or, with `counts`, from rare to frequent. Lines are numbered through the batch; a text has one line more than it has
     newlines.
     """
     breaks = np.flatnonzero(found.data == _NEWLINE)
     text_of_word = np.repeat(np.arange(len(offsets) - 1), np.diff(found.offsets))
     line = np.searchsorted(breaks, found.starts) + text_of_word
-    order = np.lexsort((found.hashes, line))
+    often = () if counts is None else (counts[(found.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)],)
+    order = np.lexsort((found.hashes, *often, line))
     hashes, line = found.hashes[order], line[order]
     fresh = np.ones(len(line), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
@@ -54,15 +58,14 @@ def line_sets(found: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _counts(df: DataFrame, text: str) -> np.ndarray:
-    """Lines that hold a word of each hash bucket; the table's size is fixed."""
+    """How often words of each hash bucket occur; the table's size is fixed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
             for a, b in slices(offsets):
-                part = offsets[a : b + 1] - offsets[a]
-                hashes, _, _ = line_sets(words(data[offsets[a] : offsets[b]], part), part)
+                hashes = words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]).hashes
                 total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
@@ -100,9 +103,7 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     more candidates.
     """
     data, offsets = text_buffer(texts)
-    hashes, line, first = line_sets(words(data, offsets), offsets)
-    order = np.lexsort((hashes, counts[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], line))
-    hashes = hashes[order]
+    hashes, line, first = line_sets(words(data, offsets), offsets, counts)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(np.append(starts, len(line)))
     keys = np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)
@@ -126,11 +127,11 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32)), lines)
 
 
-def _candidates(members: DataFrame, percent: int, best_only: bool) -> DataFrame:
-    """Pairs (earlier, later, apart) of classes that pass all filters.
+def _candidates(members: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs (earlier, later, apart, bucket, cut) of classes that pass all filters.
 
-    With best_only each later line keeps one pair a bucket, the one whose bit
-    maps differ least; else only lines marked open take part as later ones.
+    Each later line marked open keeps the `most` pairs of a bucket whose bit maps
+    differ least; `cut` marks the last of them if there were more.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,18 +165,19 @@ def _candidates(members: DataFrame, percent: int, best_only: bool) -> DataFrame:
                 one, two, apart = one[fits], two[fits], apart[fits]
                 later = np.where(rank[one] > rank[two], one, two)
                 earlier = one + two - later
-                if best_only:
-                    order = np.lexsort((earlier, apart, later))
-                    order = order[np.diff(later[order], prepend=-1) != 0]
-                else:
-                    order = np.flatnonzero(is_open[later])
+                asked = np.flatnonzero(is_open[later])
+                order = asked[np.lexsort((key[earlier[asked]], apart[asked], later[asked]))]
+                starts = np.flatnonzero(np.diff(later[order], prepend=-1))
+                nth = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+                cut = np.append(nth[1:], 0) == most
+                order, cut = order[nth < most], cut[nth < most]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[earlier[order]]), pa.array(key[later[order]]),
-                     pa.array(apart[order].astype(np.int32))], names=["earlier", "later", "apart"])
+                    [pa.array(key[earlier[order]]), pa.array(key[later[order]]), pa.array(apart[order].astype(np.int32)),
+                     pa.array(bucket[later[order]]), pa.array(cut)], names=["earlier", "later", "apart", "bucket", "cut"])
                 at = to
 
     spread = members.repartition("bucket").sortWithinPartitions("bucket", "size")
-    return spread.mapInArrow(run, "earlier long, later long, apart int")
+    return spread.mapInArrow(run, "earlier long, later long, apart int, bucket long, cut boolean")
 
 
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
@@ -230,8 +232,14 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Later classes of the pairs whose whole word sets are alike."""
-        named = pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct()
+        named = checkpointed(pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct())
         asked = _bit_table(named)
+        holders = checkpointed(classes.join(named, F.col("set_key") == F.col("key"), "left_semi")
+                               .select(F.col("doc").alias("d"), F.col("text_hash").alias("h")).distinct())
+        texts = base
+        if holders.count() <= MAX_BROADCAST_ROWS:  # else reading all texts is cheaper than a join that shuffles them
+            texts = base.join(F.broadcast(holders), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")),
+                              "left_semi")
 
         def compute(batch: pa.Array) -> list[pa.Array]:
             data, offsets = text_buffer(batch)
@@ -249,7 +257,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
             bounds = np.searchsorted(line[starts[kept]], first)
             return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), held)]
 
-        sets = (map_texts(base, "__body", [], "held array<struct<set_key: long, items: array<long>>>", compute)
+        sets = (map_texts(texts, "__body", [], "held array<struct<set_key: long, items: array<long>>>", compute)
                 .select(F.inline("held")).dropDuplicates(["set_key"]))
         joined = (pairs.join(sets.select(F.col("set_key").alias("earlier"), F.col("items").alias("a")), "earlier")
                   .join(sets.select(F.col("set_key").alias("later"), F.col("items").alias("b")), "later"))
@@ -257,18 +265,24 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
         alike = 100 * common >= percent * (F.size("a") + F.size("b") - common)
         return joined.where(alike).select(F.col("later").alias("set_key")).distinct()
 
-    closest = checkpointed(_candidates(members.withColumn("is_open", F.lit(True)), percent, best_only=True)
-                           .groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("best"))
-                           .select("best.earlier", "later"))
-    gone = checkpointed(confirmed(closest))
-    still = closest.join(gone, F.col("later") == F.col("set_key"), "left_anti").select(F.col("later").alias("set_key"))
-    still = bounded_broadcast(checkpointed(still))
-    shared = bounded_broadcast(members.join(still, "set_key", "left_semi").select("bucket").distinct())
-    left = (members.join(shared, "bucket", "left_semi")
-            .join(still.withColumn("is_open", F.lit(True)), "set_key", "left")
-            .withColumn("is_open", F.coalesce("is_open", F.lit(False))))
-    rest = checkpointed(_candidates(left, percent, best_only=False).select("earlier", "later").distinct())
-    gone = gone.unionAll(confirmed(rest))
+    most, gone = 1, None
+    asked = members.withColumn("is_open", F.lit(True))
+    while True:
+        met = checkpointed(_candidates(asked, percent, most))
+        if gone is None:
+            closest = met.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("best")).select("best.earlier", "later")
+            gone = checkpointed(confirmed(checkpointed(closest)))
+        is_gone = F.col("later") == F.col("set_key")
+        others = checkpointed(met.join(gone, is_gone, "left_anti").select("earlier", "later").distinct())
+        gone = checkpointed(gone.unionAll(confirmed(others)).distinct())
+        still = checkpointed(met.where("cut").join(gone, is_gone, "left_anti").select("bucket", "later").distinct())
+        if still.isEmpty():
+            break
+        most *= GROWTH
+        buckets = bounded_broadcast(still.select("bucket").distinct())
+        open_here = bounded_broadcast(still.select("bucket", F.col("later").alias("set_key"), F.lit(True).alias("is_open")))
+        asked = (members.join(buckets, "bucket", "left_semi").join(open_here, ["bucket", "set_key"], "left")
+                 .withColumn("is_open", F.coalesce("is_open", F.lit(False))))
     kept = (classes.select("set_key", "doc", "text_hash", "line").join(gone, "set_key", "left_anti")
             .withColumnsRenamed({"set_key": "k", "doc": "d", "text_hash": "h", "line": "l"}))
     same = ((F.col("set_key") == F.col("k")) & F.col("doc").eqNullSafe(F.col("d"))
