@@ -35,7 +35,8 @@ FEWEST_WORDS = 1
 PERCENT = 80
 BLOCK = 5000
 TABLE_BITS = 26
-GROWTH = 20
+FOLDED = 64  # lines of up to this many words have both halves of their bit map laid over each other
+FIRST_PAIRS, GROWTH = 5, 20
 _NEWLINE = 10
 
 
@@ -110,6 +111,8 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     flips, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
     bits, more = (np.bitwise_xor.reduceat(np.where(half, flips, 0), starts) if len(starts) else np.zeros(0, np.uint64)
                   for half in (~upper, upper))
+    small = size <= FOLDED
+    bits, more = np.where(small, bits ^ more, bits), np.where(small, 0, more).astype(np.uint64)
     chosen = size >= fewest
     starts, size, keys, bits, more = starts[chosen], size[chosen], keys[chosen], bits[chosen], more[chosen]
     number = line[starts] if len(starts) else starts
@@ -156,8 +159,10 @@ def _candidates(members: DataFrame, percent: int, most: int) -> DataFrame:
                 two = np.arange(len(one)) - np.repeat(
                     np.cumsum(partners[at:to]) - partners[at:to], partners[at:to]) + low[one]
                 needed = _least_common(size[one], size[two], percent)
-                apart = (np.bitwise_count(bits[one] ^ bits[two]).astype(np.int64)
-                         + np.bitwise_count(more[one] ^ more[two]))
+                flips, others = bits[one] ^ bits[two], more[one] ^ more[two]
+                folded = np.minimum(size[one], size[two]) <= FOLDED
+                apart = np.where(folded, np.bitwise_count(flips ^ others),
+                                 np.bitwise_count(flips) + np.bitwise_count(others)).astype(np.int64)
                 fits = (apart <= size[one] + size[two] - 2 * needed) & (key[one] != key[two])
                 fits &= np.minimum(size[one] - place[one], size[two] - place[two]) + np.minimum(
                     place[one], place[two]) >= needed
@@ -265,7 +270,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
         alike = 100 * common >= percent * (F.size("a") + F.size("b") - common)
         return joined.where(alike).select(F.col("later").alias("set_key")).distinct()
 
-    most, gone = 1, None
+    most, gone = FIRST_PAIRS, None
     asked = members.withColumn("is_open", F.lit(True))
     while True:
         met = checkpointed(_candidates(asked, percent, most))
