@@ -278,7 +278,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
             closest = met.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("best")).select("best.earlier", "later")
             gone = checkpointed(confirmed(checkpointed(closest)))
         is_gone = F.col("later") == F.col("set_key")
-        others = checkpointed(met.join(gone, is_gone, "left_anti").select("earlier", "later").distinct())
+        others = checkpointed(met.select("earlier", "later").distinct().join(gone, is_gone, "left_anti"))
         gone = checkpointed(gone.unionAll(confirmed(others)).distinct())
         still = checkpointed(met.where("cut").join(gone, is_gone, "left_anti").select("bucket", "later").distinct())
         if still.isEmpty():
