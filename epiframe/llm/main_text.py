@@ -23,6 +23,7 @@ SKIPPED = frozenset("script style noscript template head svg iframe object selec
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr br img input".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Labelled pages, a line each: blocks of the page from top to bottom, with the
@@ -38,6 +39,9 @@ div.notice>p long:0 | div.article-body>h2 short:1 | div.article-body>p long:1 |
 section.breadcrumb link:0 | article.story>h1 short:1 | article.story>p long:1 | article.story>div.ads short:0 | article.story>figure>figcaption short:1 | article.story>p short:1 | article.story>form>p short:0 | article.story>footer short:0 | article.story>nav>a link:0
 p long:1 | p long:1 | p short:1 | h2 short:1 | p long:1 | footer long:0
 h1 short:1 | div>p long:1 | div>p short:1 | div.text>p long:1 | div.popup>p long:0 | div.subscribe>p short:0 | div.navigation link:0
+article>h1 short:1 | article>p long:1 | article>p long:1 | div.sponsored>p long:0 | div.sponsor short:0 | ol.commentlist>li>p long:0 | ol.commentlist>li short:0 | div.gdpr-consent>p long:0
+div.consent short:0 | main>p long:1 | main>div.advertisement>p long:0 | main>p short:1 | main>div.promoted short:0 | div#disqus_thread>p long:0 | div.disqus>p short:0 | div.privacy>p long:0
+div.gdpr short:0 | div.post>p long:1 | div.post>p short:1 | div.post>p long:1 | section.responses>p long:0 | section.responses>h3 short:0 | div.replies>p long:0 | div.discussion>p long:0 | div.advertising>p short:0
 body>nav>a link:0 | body>div.cookies short:0 | body>article>h1 short:1 | body>article>p long:1 | body>article>div.comment-list>div.reply short:0 | body>aside.widget>p long:0 | body>footer.page-footer>p short:0
 """
 
@@ -64,7 +68,13 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(tuple(f for _, own in self.open for f in own), text, self.linked))
         self.parts, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":  # its end tag may be left out
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in SKIPPED:
             self.finish_block()
             self.open.append((tag, ()))
@@ -94,6 +104,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not self.skipping:
             self.parts.append(data)
             self.linked += len(data) * (self.in_link > 0)

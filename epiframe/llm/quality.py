@@ -43,7 +43,9 @@ def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
     found = words(data, offsets, lower=False)
     shift = np.uint64(64 - BUCKET_BITS)
     word_ids = (found.hashes >> shift).astype(np.int32)
-    word_ids[1:][found.hashes[1:] == found.hashes[:-1]] = 0
+    repeats = np.append(False, found.hashes[1:] == found.hashes[:-1])[: len(word_ids)]
+    repeats[found.offsets[:-1][found.offsets[:-1] < len(repeats)]] = False  # a text's first word repeats none
+    word_ids[repeats] = 0
     out = [(word_ids, found.offsets[:-1], found.offsets[1:])]
     sums, back = running_hash(data)
     for size in GRAM_SIZES:

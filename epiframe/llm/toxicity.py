@@ -217,7 +217,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     texts, toxic = [texts[i] for i in kept], toxic[kept]
     terms = learn_terms(texts, toxic)
     matcher = build_matcher(terms)
-    parts = [find(matcher, pa.array(texts[i : i + 200])) for i in range(0, len(texts), 200)]
+    parts = [find(matcher, pa.array(texts[i : i + 200] or [""])) for i in range(0, max(1, len(texts)), 200)]
     matches = Matches(*(np.concatenate(c) if parts else np.zeros(0, int) for c in
                         zip(*((p.text + 200 * k, p.kind, p.context) for k, p in enumerate(parts)), strict=True)))
     totals = np.array([(toxic == 0).sum(), toxic.sum()]) + 1.0
@@ -260,7 +260,11 @@ def toxicity_of(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
 
 
 def fit(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on at most `limit` of the rows of `labels` (doc_id, toxic)."""
+    """Train on at most `limit` of the rows of `labels` (doc_id, toxic).
+
+    Repeated texts count once and NULL ones as empty. Without any labelled text
+    no term is known, and every text gets the same low score.
+    """
     sample = labelled_sample(documents, labels, "toxic", limit).toArrow().sort_by([("text", "ascending")])
     return train(sample["text"].to_pylist(), sample["label"].to_numpy().astype(int))
 
