@@ -57,6 +57,13 @@ def _spelled(found: Words, first: np.ndarray) -> pa.Array:
                      zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True)], pa.binary())
 
 
+def _parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about a megabyte of text, or of one longer text."""
+    _, offsets = text_buffer(batch[text])
+    for first, last in slices(offsets):
+        yield batch.slice(first, last - first)
+
+
 def _word_rows(docs: DataFrame, models: int) -> DataFrame:
     """(hash, word, n0, n1, ...) of the distinct words of each batch.
 
@@ -66,16 +73,20 @@ def _word_rows(docs: DataFrame, models: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffer(batch.column(0))
-            found = words(data, offsets)
-            learns, kind = (np.repeat(batch.column(i).to_numpy(zero_copy_only=False), np.diff(found.offsets))
-                            for i in (1, 2))
-            hashes, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-            counts = [np.bincount(which[learns & ((kind == i) | (i == 0))], minlength=len(hashes))
-                      for i in range(models)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), _spelled(found, first), *map(pa.array, counts)],
-                names=["hash", "word", *names])
+            tables = []
+            for part in _parts(batch, "text"):
+                found = words(*text_buffer(part["text"]))
+                learns, kind = (np.repeat(part[c].to_numpy(zero_copy_only=False), np.diff(found.offsets))
+                                for c in ("learns", "kind"))
+                hashes, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+                counts = [np.bincount(which[learns & ((kind == i) | (i == 0))], minlength=len(hashes))
+                          for i in range(models)]
+                tables.append(pa.table([pa.array(hashes.view(np.int64)), _spelled(found, first), *map(pa.array, counts)],
+                                       names=["hash", "word", *names]))
+            if tables:
+                merged = pa.concat_tables(tables).group_by(["hash", "word"], use_threads=False).aggregate(
+                    [(n, "sum") for n in names])
+                yield from merged.rename_columns(["hash", "word", *names]).to_batches()
 
     return docs.select("text", "learns", "kind").mapInArrow(
         run, "hash long, word binary, " + ", ".join(f"{n} long" for n in names))
@@ -135,7 +146,7 @@ def _fit(docs: DataFrame, vocabulary: DataFrame, pieces: Pieces, models: int) ->
     fitted = []
     for (n, distinct, once, twice), ends, own in zip(figures, texts, scores, strict=True):
         discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
-        mass = discount * (distinct + (ends > 0)) / (n + ends) if n + ends else 1.0
+        mass = discount * (distinct + (ends > 0)) / (n + ends) if n + ends else 1 - STOP
         fitted.append(Model(n + ends, ends, discount, mass, pieces._replace(scores=own + np.log(1 - STOP))))
     return fitted
 
@@ -191,8 +202,8 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
     models = 1 + len(languages)
     place = F.array_position(F.array(*map(F.lit, languages)), F.col("language")) if languages else F.lit(0)
     docs = docs.withColumn("kind", F.coalesce(place, F.lit(0)).cast("int")).drop("language")
-    vocabulary = written(_word_rows(docs, models).groupBy("hash").agg(
-        F.max("word").alias("word"), *(F.sum(f"n{i}").alias(f"n{i}") for i in range(models))), "likelihood")
+    vocabulary = written(_word_rows(docs, models).groupBy("hash", "word").agg(
+        *(F.sum(f"n{i}").alias(f"n{i}") for i in range(models))), "likelihood")
     fitted = _fit(docs, vocabulary, load_pieces(model), models)
     distinct = vocabulary.where("n0 > 0").count()
     total, ends = fitted[0].total, fitted[0].ends
@@ -203,10 +214,9 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            block = batch.column(3).to_numpy()
-            found = words(*text_buffer(batch.column(1)))
-            owner = np.repeat(block, np.diff(found.offsets))
+        for part in (part for batch in batches for part in _parts(batch, "text")):
+            found = words(*text_buffer(part["text"]))
+            owner = np.repeat(part["block"].to_numpy(), np.diff(found.offsets))
             for one in np.unique(owner).tolist():
                 held[one] = np.union1d(held.get(one, found.hashes[:0]), found.hashes[owner == one])
         for one, hashes in held.items():
@@ -218,7 +228,7 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
     asked = dealt.mapInArrow(ask, "block int, hash long")
     answers = asked.join(_prices(vocabulary, fitted), "hash").repartition(blocks, "block")
     end_known = int(ends > 0)
-    end_prices = [np.log10(max(m.ends - m.discount, 1e-3) / m.total) if m.total else 0.0 for m in fitted]
+    end_prices = [np.log10(max(m.ends - m.discount, 1e-3) / m.total) if m.total else np.log10(STOP) for m in fitted]
     spread = total + 0.5 * (distinct + end_known + 1)
     schema = (docs.select("key", "learns").schema.add("n_tokens", "long").add("n_known", "long")
               .add("train_tokens", "long").add("base_score", "double").add("score", "double"))
@@ -231,9 +241,7 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
         base = np.log10((n + 0.5) / spread)
         parts = []
         for whole in texts.to_batches():
-            _, offsets = text_buffer(whole["text"])
-            for low, high in slices(offsets):
-                batch = whole.slice(low, high - low)
+            for batch in _parts(whole, "text"):
                 found = words(*text_buffer(batch["text"]))
                 at, size = np.searchsorted(hashes, found.hashes), np.diff(found.offsets)
                 owner = np.repeat(np.arange(len(batch)), size)
