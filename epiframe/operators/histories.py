@@ -23,6 +23,10 @@ from epiframe.operators.counties import revision_order, valid_rows
 
 DELAYS = [0, 1, 3, 7, 14]
 MICROS_PER_DAY = 86_400_000_000
+RECENT_CHANGES = 14
+OUT_OF_PROPORTION = 8
+LONGEST_DEATH_DELAY = 28
+FEWEST_PAIRS = 30
 
 
 def day_counts(df: DataFrame, area: Sequence[str] = ("uid",), columns: Sequence[str] = ("confirmed",)) -> DataFrame:
@@ -129,3 +133,82 @@ def infection_trends(df: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("days"), (round_measure(slope, 6) + F.lit(0.0)).alias("growth_rate"))
              .where(F.col("days") >= 2))
     return rates.withColumn("doubling_days", F.when(F.col("growth_rate") > 0, F.log(F.lit(2.0)) / F.col("growth_rate")))
+
+
+def daily_case_history(df: DataFrame) -> DataFrame:
+    """Per area and calendar day, from its first to its last report: counts that
+    never fall, and what they gained since the day before.
+
+    A downward correction applies to all earlier days too. A day without a report
+    takes the value on the straight line between its neighbours, rounded down.
+    """
+    by_date = Window.partitionBy("uid").orderBy("report_date")
+    # Running minimum from the last day backwards: one pass, where a frame that
+    # ends with the partition would be computed again for every row.
+    from_here_on = Window.partitionBy("uid").orderBy(F.desc("report_date")).rowsBetween(Window.unboundedPreceding, 0)
+    counts = ["confirmed", "deaths"]
+    corrected = day_counts(df, columns=counts).select(
+        "uid", "report_date", *[F.min(c).over(from_here_on).alias(c) for c in counts])
+    spans = corrected.select(
+        "*", F.coalesce(F.datediff(F.lead("report_date").over(by_date), "report_date"), F.lit(1)).alias("_span"),
+        *[(F.lead(c).over(by_date) - F.col(c)).alias(f"_{c}_rise") for c in counts])
+    days = spans.withColumn("_day", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
+    filled = days.select(
+        "uid", F.date_add("report_date", F.col("_day")).alias("report_date"), (F.col("_day") == 0).alias("reported"),
+        *[(F.col(c) + F.coalesce(F.expr(f"_{c}_rise * _day DIV _span"), F.lit(0))).alias(c) for c in counts])
+    return filled.select("uid", "report_date", *counts,
+                         (F.col("confirmed") - F.lag("confirmed").over(by_date)).alias("new_cases"),
+                         (F.col("deaths") - F.lag("deaths").over(by_date)).alias("new_deaths"), "reported")
+
+
+def _middle(values: Column) -> Column:
+    """Median of an array of RECENT_CHANGES numbers; NULL for half as many or fewer."""
+    ordered = F.sort_array(values)
+    return (F.get(ordered, F.lit(RECENT_CHANGES // 2 - 1)) + F.get(ordered, F.lit(RECENT_CHANGES // 2))) / F.lit(2.0)
+
+
+def reporting_anomalies(df: DataFrame) -> DataFrame:
+    """Days on which an area's new cases are out of proportion to its recent days.
+
+    A day's change is compared with the median of the area's 14 changes before it,
+    in units of their median distance from that median, which is at least 1. Only
+    earlier days count, so a listed day stays listed as reports arrive.
+    """
+    by_date = Window.partitionBy("uid").orderBy("report_date")
+    day_before = F.lag("report_date").over(by_date) == F.date_sub("report_date", 1)
+    changes = (day_counts(df)
+               .withColumn("change", F.when(day_before, F.col("confirmed") - F.lag("confirmed").over(by_date)))
+               .where(F.col("change").isNotNull()))
+    recent = F.collect_list("change").over(by_date.rowsBetween(-RECENT_CHANGES, -1))
+    judged = (changes.withColumn("_recent", recent).where(F.size("_recent") == RECENT_CHANGES)
+              .withColumn("usual_change", _middle(F.col("_recent")))
+              .withColumn("spread", _middle(F.transform("_recent", lambda x: F.abs(x - F.col("usual_change"))))))
+    return (judged.where(F.abs(F.col("change") - F.col("usual_change"))
+                         > OUT_OF_PROPORTION * F.greatest("spread", F.lit(1.0)))
+            .select("uid", "report_date", "confirmed", "change", "usual_change", "spread"))
+
+
+def death_delay(df: DataFrame) -> DataFrame:
+    """Per area: the days by which deaths trail cases, and the fatality rate over
+    counts that far apart, beside the rate of same-day counts.
+
+    The delay is the one of 0 to 28 days at which deaths correlate best with the
+    cases of that many days earlier. Pairs are formed within an area's own days, so
+    they need no join and no second shuffle. Areas in which no delay has 30 pairs
+    with differing cases and deaths have no row.
+    """
+    lately = Window.partitionBy("uid").orderBy(F.unix_date("report_date")).rangeBetween(-LONGEST_DEATH_DELAY, 0)
+    days = day_counts(df, columns=["confirmed", "deaths"])
+    earlier = F.collect_list(F.struct(F.col("report_date").alias("_then"), F.col("confirmed").alias("_cases"))).over(lately)
+    pairs = (days.withColumn("_earlier", earlier).select("uid", "report_date", "deaths", F.inline("_earlier"))
+             .withColumn("delay_days", F.datediff("report_date", "_then")))
+    differ = (F.min("deaths") < F.max("deaths")) & (F.min("_cases") < F.max("_cases"))
+    delays = pairs.groupBy("uid", "delay_days").agg(
+        F.when((F.count("*") >= FEWEST_PAIRS) & differ, round_measure(F.corr("deaths", "_cases"), 6)).alias("correlation"),
+        (F.try_divide(F.sum("deaths"), F.sum("_cases")) * 100).alias("fatality_rate"))
+    best = F.min(F.when(F.col("correlation").isNotNull(), F.struct(
+        (-F.col("correlation")).alias("_order"), "delay_days", "correlation", "fatality_rate")))
+    return (delays.groupBy("uid").agg(best.alias("_best"),
+                                      F.max(F.when(F.col("delay_days") == 0, F.col("fatality_rate"))).alias("plain_rate"))
+            .where(F.col("_best").isNotNull())
+            .select("uid", "_best.delay_days", "_best.correlation", "_best.fatality_rate", "plain_rate"))

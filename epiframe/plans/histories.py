@@ -41,6 +41,23 @@ def build_cleaned_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def daily_case_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily counts per area that never fall, written and read back."""
+    table = f"{run_folder(spark, 'daily_case_history')}/daily_cases"
+    ops.daily_case_history(county_reports(spark, tables_dir)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def reporting_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose new cases are out of proportion to the area's recent days."""
+    return ops.reporting_anomalies(county_reports(spark, tables_dir))
+
+
+def death_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days by which deaths trail cases per area, and the fatality rate at that delay."""
+    return ops.death_delay(county_reports(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) ---------------------------------------------
 
 _VALID = """confirmed IS NOT NULL AND deaths IS NOT NULL AND confirmed >= 0
@@ -136,3 +153,51 @@ SELECT * FROM (
   FROM f) t
 WHERE admin2 IS NOT NULL AND province_state IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
 """
+
+_CURRENT = f"""
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY uid, report_date ORDER BY updated_at DESC, record_id DESC) AS pos
+               FROM county_reports WHERE {_VALID}) t WHERE pos = 1
+"""
+
+DAILY_CASE_HISTORY_SQL = f"""
+WITH cur AS ({_CURRENT}),
+low AS (SELECT uid, report_date, MIN(confirmed) OVER w AS c, MIN(deaths) OVER w AS d FROM cur
+        WINDOW w AS (PARTITION BY uid ORDER BY report_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+days AS (SELECT uid, CAST(UNNEST(generate_series(MIN(report_date), MAX(report_date), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM low GROUP BY uid),
+line AS (SELECT d.uid, d.day, a.c, a.d, b.c - a.c AS c_rise, b.d - a.d AS d_rise,
+                d.day - a.report_date AS n, GREATEST(b.report_date - a.report_date, 1) AS span
+         FROM days d ASOF JOIN low a ON a.uid = d.uid AND d.day >= a.report_date
+         ASOF JOIN low b ON b.uid = d.uid AND d.day <= b.report_date),
+filled AS (SELECT uid, day AS report_date, c + c_rise * n // span AS confirmed, d + d_rise * n // span AS deaths,
+                  n = 0 AS reported FROM line)
+SELECT uid, report_date, confirmed, deaths, confirmed - LAG(confirmed) OVER w AS new_cases,
+       deaths - LAG(deaths) OVER w AS new_deaths, reported
+FROM filled WINDOW w AS (PARTITION BY uid ORDER BY report_date)
+"""
+
+REPORTING_ANOMALIES_SQL = f"""
+WITH cur AS ({_CURRENT}),
+changes AS (SELECT a.uid, a.report_date, a.confirmed, a.confirmed - b.confirmed AS change
+            FROM cur a JOIN cur b ON b.uid = a.uid AND b.report_date = a.report_date - 1),
+recent AS (SELECT *, LIST(change) OVER (PARTITION BY uid ORDER BY report_date
+                                        ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS l FROM changes),
+usual AS (SELECT *, list_aggregate(l, 'median') AS usual_change FROM recent WHERE len(l) = 14),
+spreads AS (SELECT *, list_aggregate([abs(x - usual_change) for x in l], 'median') AS spread FROM usual)
+SELECT uid, report_date, confirmed, change, usual_change, spread FROM spreads
+WHERE abs(change - usual_change) > 8 * GREATEST(spread, 1)
+"""
+
+DEATH_DELAY_SQL = f"""
+WITH cur AS ({_CURRENT}),
+pairs AS (SELECT a.uid, CAST(a.report_date - b.report_date AS INTEGER) AS delay_days, a.deaths AS d, b.confirmed AS c
+          FROM cur a JOIN cur b ON b.uid = a.uid AND b.report_date BETWEEN a.report_date - 28 AND a.report_date),
+delays AS (SELECT uid, delay_days, CAST(SUM(d) AS DOUBLE) / NULLIF(SUM(c), 0) * 100 AS rate,
+                  CASE WHEN COUNT(*) >= 30 AND MIN(d) < MAX(d) AND MIN(c) < MAX(c)
+                       THEN CAST(ROUND(CAST(corr(d, c) AS DECIMAL(38, 15)), 6) AS DOUBLE) END AS correlation
+           FROM pairs GROUP BY uid, delay_days),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY uid ORDER BY correlation DESC, delay_days) AS pos
+           FROM delays WHERE correlation IS NOT NULL)
+SELECT r.uid, r.delay_days, r.correlation, r.rate AS fatality_rate, p.rate AS plain_rate
+FROM ranked r LEFT JOIN delays p ON p.uid = r.uid AND p.delay_days = 0 WHERE r.pos = 1
+"""
