@@ -214,11 +214,15 @@ def log_likelihood(df: DataFrame, learns: str, key: str = "doc_id", text: str =
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
-        for part in (part for batch in batches for part in _parts(batch, "text")):
-            found = words(*text_buffer(part["text"]))
-            owner = np.repeat(part["block"].to_numpy(), np.diff(found.offsets))
-            for one in np.unique(owner).tolist():
-                held[one] = np.union1d(held.get(one, found.hashes[:0]), found.hashes[owner == one])
+        for batch in batches:
+            fresh: dict[int, list[np.ndarray]] = {}
+            for part in _parts(batch, "text"):
+                found = words(*text_buffer(part["text"]))
+                owner = np.repeat(part["block"].to_numpy(), np.diff(found.offsets))
+                for one in np.unique(owner).tolist():
+                    fresh.setdefault(one, []).append(np.unique(found.hashes[owner == one]))
+            for one, hashes in fresh.items():
+                held[one] = np.unique(np.concatenate([*hashes, *([held[one]] if one in held else [])]))
         for one, hashes in held.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(hashes), one, np.int32)), pa.array(hashes.view(np.int64))],
