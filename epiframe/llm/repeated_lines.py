@@ -4,8 +4,9 @@ An exact set-similarity join on the lines' distinct words. Words are ordered
 from rare to frequent by counts over the whole corpus; two lines that are
 alike must share a word among the first few of that order (prefix filter), far
 enough to the front (positional filter), and be of similar length. Lines with
-equal word sets are one class before the join, and words that only one class
-has among its first few are left out of it. A 128-bit map of each word set, in
+equal word sets are one class before the join, and a word of a class takes part
+only if a class of fitting size may share it: the smaller of two alike sets has
+the shared word even earlier than the larger one. A 128-bit map of each word set, in
 which every word flips one bit, drops the pairs that differ in more bits than
 alike sets can differ in words.
 
@@ -23,14 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import Words, mix, slices, text_buffer, words
 from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_buckets, written
 from epiframe.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 
-COUNT_BITS = 16
+COUNT_BITS = 20
 FEWEST_WORDS = 1
 PERCENT = 80
 BLOCK = 5000
@@ -40,26 +41,39 @@ FIRST_PAIRS, GROWTH = 5, 20
 _NEWLINE = 10
 
 
+def _line_order(line: np.ndarray, hashes: np.ndarray, rarity: np.ndarray | None) -> np.ndarray:
+    """Order by line, rarity and hash. Whole numbers of 64 bits sort much faster than three keys."""
+    wide = np.uint64(int(line[-1]).bit_length() if len(line) else 0)
+    rest = hashes if rarity is None else rarity.astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8)
+    joined = rest if not wide else line.astype(np.uint64) << np.uint64(64) - wide | rest >> wide
+    order = np.argsort(joined)
+    joined, sorted_hashes = joined[order], hashes[order]
+    if ((joined[1:] == joined[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():  # the cut-off bits matter
+        return np.lexsort((hashes, *(() if rarity is None else (rarity,)), line))
+    return order
+
+
 def line_sets(found: Words, offsets: np.ndarray,
-              counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+              rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of each line: hashes, line of each hash, first line of each text.
 
-    Words are in the order of their hashes or, with `counts`, from rare to frequent. Lines are numbered through the batch; a text has one line more than it has
-    newlines.
+    Words are in the order of their hashes or, with the table `rarity`, from rare
+    to frequent. Lines are numbered through the batch; a text has one line more
+    than it has newlines.
     """
     breaks = np.flatnonzero(found.data == _NEWLINE)
     text_of_word = np.repeat(np.arange(len(offsets) - 1), np.diff(found.offsets))
     line = np.searchsorted(breaks, found.starts) + text_of_word
-    often = () if counts is None else (counts[(found.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)],)
-    order = np.lexsort((found.hashes, *often, line))
+    often = None if rarity is None else rarity[(found.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+    order = _line_order(line, found.hashes, often)
     hashes, line = found.hashes[order], line[order]
     fresh = np.ones(len(line), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
     return hashes[fresh], line[fresh], np.searchsorted(breaks, offsets) + np.arange(len(offsets))
 
 
-def _counts(df: DataFrame, text: str) -> np.ndarray:
-    """How often words of each hash bucket occur; the table's size is fixed."""
+def _rarity(df: DataFrame, text: str) -> np.ndarray:
+    """Table of fixed size: eight times the binary logarithm of how often words of a hash bucket occur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
@@ -67,24 +81,29 @@ def _counts(df: DataFrame, text: str) -> np.ndarray:
             data, offsets = text_buffer(batch.column(0))
             for a, b in slices(offsets):
                 hashes = words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]).hashes
-                total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+                np.add.at(total, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], names=["bucket", "n"])
 
-    summed = df.select(text).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    out, rows = np.zeros(1 << COUNT_BITS, np.int64), summed.toArrow()
-    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    summed = df.select(text).mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    level = F.least(F.floor(8 * F.log2("n")), F.lit(255)).cast("short").alias("level")
+    out, rows = np.zeros(1 << COUNT_BITS, np.uint8), summed.where("n > 1").select("bucket", level).toArrow()
+    out[rows["bucket"].to_numpy()] = rows["level"].to_numpy().astype(np.uint8)
     return out
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """Table of 2^TABLE_BITS bits in which the whole numbers of column `key` have theirs set."""
+def _bit_tables(keys: DataFrame, *marks: str) -> list[np.ndarray]:
+    """Per boolean column, a table of 2^TABLE_BITS bits with those of the whole numbers `key` set where it is true."""
     at = F.pmod(F.col("key").cast("long"), F.lit(1 << TABLE_BITS))
     bit = F.expr(f"shiftleft(1L, int(pmod(pmod(cast(key AS long), {1 << TABLE_BITS}), 64)))")
-    rows = keys.groupBy((at / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << TABLE_BITS - 6, np.int64)
-    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return out.view(np.uint64)
+    bits = [F.bit_or(F.when(F.col(mark), bit).otherwise(F.lit(0).cast("long"))).alias(mark) for mark in marks]
+    rows = keys.groupBy((at / 64).cast("int").alias("word")).agg(*bits).toArrow()
+    tables = []
+    for mark in marks:
+        out = np.zeros(1 << TABLE_BITS - 6, np.int64)
+        out[rows["word"].to_numpy()] = rows[mark].to_numpy()
+        tables.append(out.view(np.uint64))
+    return tables
 
 
 def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -97,14 +116,30 @@ def _least_common(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarra
     return -(-percent * (one + other) // (100 + percent))
 
 
-def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int) -> pa.Array:
-    """Per text the structs (line, set_key, size, bits, more, prefix) of its lines.
+def _size_steps(size: np.ndarray, percent: int) -> np.ndarray:
+    """Number of each size's class; alike sets are in the same class or in neighbouring ones."""
+    bounds = [1]
+    while bounds[-1] <= size.max(initial=0):
+        bounds.append(bounds[-1] * 100 // percent + 1)
+    return np.searchsorted(bounds, size, "right")
+
+
+def _cell(token: Column | np.ndarray, step: Column | np.ndarray) -> Column | np.ndarray:
+    """Whole number for a word among sets of one size class."""
+    return token * 8191 + step
+
+
+def _line_table(texts: pa.Array, rarity: np.ndarray, fewest: int, percent: int) -> pa.Array:
+    """Per text the structs (line, set_key, size, step, early, bits, more, prefix) of its lines.
+
+    The first `early` words of a prefix are those that a set as large or larger
+    can share first.
 
     The prefix holds half of each word's hash: words that share it only give
     more candidates.
     """
     data, offsets = text_buffer(texts)
-    hashes, line, first = line_sets(words(data, offsets), offsets, counts)
+    hashes, line, first = line_sets(words(data, offsets), offsets, rarity)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(np.append(starts, len(line)))
     keys = np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)
@@ -118,6 +153,8 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     number = line[starts] if len(starts) else starts
     # A small set is alike only to its equals, which one class holds already.
     length = np.where(100 * size >= percent * (size + 1), size - -(-percent * size // 100) + 1, 0)
+    early = np.minimum(length, size - -(-2 * percent * size // (100 + percent)) + 1)
+    step = _size_steps(np.where(length > 0, size, 0), percent)
     ends = np.cumsum(length)
     at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - length), length)
     prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
@@ -125,8 +162,9 @@ def _line_table(texts: pa.Array, counts: np.ndarray, fewest: int, percent: int)
     owner = np.searchsorted(first, number, "right") - 1
     lines = pa.StructArray.from_arrays(
         [pa.array((number - first[owner]).astype(np.int32)), pa.array(mix(keys).view(np.int64)),
-         pa.array(size.astype(np.int32)), pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), prefix],
-        names=["line", "set_key", "size", "bits", "more", "prefix"])
+         pa.array(size.astype(np.int32)), pa.array(step.astype(np.int32)), pa.array(early.astype(np.int32)),
+         pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), prefix],
+        names=["line", "set_key", "size", "step", "early", "bits", "more", "prefix"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32)), lines)
 
 
@@ -199,33 +237,44 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     base = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("__body"))
     base = base.withColumn("text_hash", F.xxhash64("__body"))
-    counts = _counts(base, "__body")
-    kind = "array<struct<line: int, set_key: long, size: int, bits: long, more: long, prefix: array<int>>>"
+    rarity = _rarity(base, "__body")
+    kind = ("array<struct<line: int, set_key: long, size: int, step: int, early: int, bits: long, more: long, "
+            "prefix: array<int>>>")
     lines = written(
         map_texts(base, "__body", ["doc", "text_hash"], f"lines {kind}",
-                  lambda texts: [_line_table(texts, counts, fewest, percent)])
+                  lambda texts: [_line_table(texts, rarity, fewest, percent)])
         .select("doc", "text_hash", F.inline("lines")), "repeated_lines")
     firsts = lines.groupBy("set_key").agg(
-        F.min(F.struct("doc", "text_hash", "line", "size", "bits", "more", "prefix")).alias("f"))
+        F.min(F.struct("doc", "text_hash", "line", "size", "step", "early", "bits", "more", "prefix")).alias("f"))
     classes = written(firsts.select("set_key", "f.*"), "repeated_lines")
-    held = checkpointed(classes.select(F.explode("prefix").alias("key")).groupBy("key").count().where("count > 1"))
-    shared_words = _bit_table(held)
+    cells = checkpointed(
+        classes.select("step", "early", F.posexplode("prefix").alias("place", "token")).groupBy("token", "step")
+        .agg(F.count("*").alias("n"), F.max(F.col("place") < F.col("early")).alias("is_early")))
+    any_here, early_here, met_here = _bit_tables(
+        cells.select(_cell(F.col("token").cast("long"), F.col("step")).alias("key"), F.lit(True).alias("any"), "is_early",
+                     (F.col("is_early") & (F.col("n") > 1)).alias("met")), "any", "is_early", "met")
 
     def shared_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefix = batch.column(batch.num_columns - 1)
-            token = prefix.flatten().to_numpy()
-            ends = np.append(0, np.cumsum(prefix.value_lengths().to_numpy()))
-            kept = np.flatnonzero(_in_table(shared_words, token))
-            place = (kept - np.repeat(ends[:-1], np.diff(ends))[kept]).astype(np.int32)
-            found = pa.StructArray.from_arrays([pa.array(place), pa.array(token[kept])], names=["place", "token"])
+            *others, step, early, prefix = batch.columns
+            token, length = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
+            ends = np.append(0, np.cumsum(length))
+            place = np.arange(len(token)) - np.repeat(ends[:-1], length)
+            cell = _cell(token.astype(np.int64), np.repeat(step.to_numpy(), length))
+            is_early = place < np.repeat(early.to_numpy(), length)
+            kept = np.flatnonzero(_in_table(met_here, cell) | _in_table(early_here, cell - 1)
+                                  | is_early & _in_table(any_here, cell + 1))
+            found = pa.StructArray.from_arrays([pa.array(place[kept].astype(np.int32)), pa.array(token[kept])],
+                                               names=["place", "token"])
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(kept, ends).astype(np.int32)), found)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=batch.schema.names)
+            yield pa.RecordBatch.from_arrays([*others, lists], names=[*batch.schema.names[:-3], "prefix"])
 
-    narrow = classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits", "more", "prefix")
+    narrow = classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits", "more",
+                            "step", "early", "prefix")
     tokens = narrow.mapInArrow(
         shared_prefix, "doc long, line int, set_key long, size int, bits long, more long, "
         "prefix array<struct<place: int, token: int>>").select("*", F.inline("prefix")).drop("prefix")
+    held = cells.groupBy(F.col("token").alias("key")).agg(F.sum("n").alias("count"))
     often = held.where(F.col("count") > BLOCK).select(F.col("key").alias("token"), F.col("count").alias("n"))
     blocks = F.coalesce(F.ceil(F.col("n") / BLOCK).cast("int"), F.lit(1))
     members = (tokens.join(bounded_broadcast(often), "token", "left").withColumn("block", F.pmod("set_key", blocks).cast("int"))
@@ -238,7 +287,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Later classes of the pairs whose whole word sets are alike."""
         named = checkpointed(pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct())
-        asked = _bit_table(named)
+        asked, = _bit_tables(named.withColumn("asked", F.lit(True)), "asked")
         holders = checkpointed(classes.join(named, F.col("set_key") == F.col("key"), "left_semi")
                                .select(F.col("doc").alias("d"), F.col("text_hash").alias("h")).distinct())
         texts = base
