@@ -202,9 +202,11 @@ def death_delay(df: DataFrame) -> DataFrame:
     earlier = F.collect_list(F.struct(F.col("report_date").alias("_then"), F.col("confirmed").alias("_cases"))).over(lately)
     pairs = (days.withColumn("_earlier", earlier).select("uid", "report_date", "deaths", F.inline("_earlier"))
              .withColumn("delay_days", F.datediff("report_date", "_then")))
+    # Not F.corr: it divides by zero, which ANSI mode forbids, for every group of equal counts, even inside a condition.
+    correlation = F.try_divide(F.covar_pop("deaths", "_cases"), F.sqrt(F.var_pop("deaths") * F.var_pop("_cases")))
     differ = (F.min("deaths") < F.max("deaths")) & (F.min("_cases") < F.max("_cases"))
     delays = pairs.groupBy("uid", "delay_days").agg(
-        F.when((F.count("*") >= FEWEST_PAIRS) & differ, round_measure(F.corr("deaths", "_cases"), 6)).alias("correlation"),
+        F.when((F.count("*") >= FEWEST_PAIRS) & differ, round_measure(correlation, 6)).alias("correlation"),
         (F.try_divide(F.sum("deaths"), F.sum("_cases")) * 100).alias("fatality_rate"))
     best = F.min(F.when(F.col("correlation").isNotNull(), F.struct(
         (-F.col("correlation")).alias("_order"), "delay_days", "correlation", "fatality_rate")))

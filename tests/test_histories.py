@@ -73,3 +73,10 @@ def test_delay_of_deaths_is_found(spark):
     row = ops.death_delay(_feed(spark, {n: cases[n] for n in range(1, 80)}, deaths).where("day >= 10 OR deaths = 0")).first()
     assert (row.delay_days, row.correlation) == (9, 1.0)
     assert row.fatality_rate == pytest.approx(200)
+
+
+def test_area_without_deaths_has_no_delay_and_stops_no_other(spark):
+    moving = _feed(spark, {n: n * n for n in range(1, 60)}, {n: n * n for n in range(1, 60)})
+    still = _feed(spark, {n: 7 for n in range(1, 60)}).withColumn("uid", F.lit(2).cast("long"))
+    rows = ops.death_delay(moving.unionByName(still)).collect()
+    assert [(r.uid, r.delay_days, r.correlation, r.plain_rate) for r in rows] == [(1, 0, 1.0, 100.0)]
