@@ -67,6 +67,29 @@ def test_cross_validation_scores_nine_settings_and_picks_lowest(spark, sf0001):
     assert chosen[0]["avg_rmse"] == min(r["avg_rmse"] for r in rows)
 
 
+def test_tuning_scores_every_setting_in_one_pass(spark):
+    from epiframe.operators import models as mdl
+    from epiframe.operators.sampling import fold_of
+    from pyspark.sql import functions as F
+    rows = spark.range(200).select(F.col("id").alias("record_id"), (F.col("id") % 17).alias("x"),
+                                   (F.col("id") % 17 * 3 + F.col("id") % 5).alias("y"))
+    train = mdl.with_features(rows, ["x"], "y").cache()
+    fold, tracker = fold_of(42, "record_id", 5), spark.sparkContext.statusTracker()
+    errors = []
+    for n in range(5):
+        spark.sparkContext.setJobGroup("single fits", "")
+        model = mdl.fit_linear(train.where(fold != n), reg=mdl.REG_PARAMS[0], elastic_net=mdl.ELASTIC_NET_PARAMS[0])
+        spark.sparkContext.setJobGroup("", "")
+        errors.append(mdl.evaluate(model.transform(train.where(fold == n)))["rmse"])
+    spark.sparkContext.setJobGroup("tuning", "")
+    tuning = mdl.cross_validate(train, fold_seed=42)
+    spark.sparkContext.setJobGroup("", "")
+    assert tuning.avg_rmse[0] == pytest.approx(sum(errors) / 5)
+    fits = 5 * len(tuning.settings) + 1
+    jobs_a_fit = len(tracker.getJobIdsForGroup("single fits")) // 5
+    assert len(tracker.getJobIdsForGroup("tuning")) < fits * jobs_a_fit + 15
+
+
 def test_comparison_scores_same_test_rows_and_writes_folders(spark, sf0001, scratch):
     from epiframe.operators import counties
     rows = models._comparison_rows(spark, sf0001, models.COMPARISON_FEATURES)
