@@ -90,6 +90,27 @@ def test_tuning_scores_every_setting_in_one_pass(spark):
     assert len(tracker.getJobIdsForGroup("tuning")) < fits * jobs_a_fit + 15
 
 
+def test_tuning_reads_the_rows_a_few_times_for_all_fits(spark):
+    from epiframe.operators import models as mdl
+    from epiframe.operators.sampling import fold_of
+    from pyspark.sql import functions as F
+    rows = spark.range(300).select(F.col("id").alias("record_id"), (F.col("id") % 17).alias("x"), (F.col("id") % 7).alias("z"),
+                                   (F.col("id") % 17 * 3 + F.col("id") % 5 + 1e4).alias("y"))
+    train = mdl.with_features(rows, ["x", "z"], "y").repartition(13).cache()
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("tuning reads", "")
+    tuning = mdl.cross_validate(train, fold_seed=42)
+    spark.sparkContext.setJobGroup("", "")
+    stages = {s for job in tracker.getJobIdsForGroup("tuning reads") for s in tracker.getJobInfo(job).stageIds}
+    infos = [tracker.getStageInfo(s) for s in stages]
+    assert 0 < sum(i is not None and i.numTasks == 13 for i in infos) < 15
+    fold = fold_of(42, "record_id", 5)
+    for at, (reg, elastic_net) in enumerate(tuning.settings):
+        errors = [mdl.evaluate(mdl.fit_linear(train.where(fold != n), reg=reg, elastic_net=elastic_net)
+                               .transform(train.where(fold == n)))["rmse"] for n in range(5)]
+        assert tuning.avg_rmse[at] == pytest.approx(sum(errors) / 5, rel=1e-9)
+
+
 def test_comparison_scores_same_test_rows_and_writes_folders(spark, sf0001, scratch):
     from epiframe.operators import counties
     rows = models._comparison_rows(spark, sf0001, models.COMPARISON_FEATURES)
