@@ -14,7 +14,7 @@ Candidates are verified on the whole word sets in rounds: first every line with
 the closest earlier line, then, for lines without a match so far, with more and
 more of the next closest until none is left. So a family of n alike lines costs
 about n verifications.
-Bit tables of fixed size tell the tasks which words and lines are asked for; a
+Bit tables of bounded size tell the tasks which words and lines are asked for; a
 full one only lets more of them through.
 """
 
@@ -93,21 +93,25 @@ def _rarity(df: DataFrame, text: str) -> np.ndarray:
 
 
 def _bit_tables(keys: DataFrame, *marks: str) -> list[np.ndarray]:
-    """Per boolean column, a table of 2^TABLE_BITS bits with those of the whole numbers `key` set where it is true."""
-    at = F.pmod(F.col("key").cast("long"), F.lit(1 << TABLE_BITS))
-    bit = F.expr(f"shiftleft(1L, int(pmod(pmod(cast(key AS long), {1 << TABLE_BITS}), 64)))")
+    """Per boolean column, a table of bits with those of the whole numbers `key` set where it is true.
+
+    It has 32 to 64 bits per row of `keys`, but at most 2^TABLE_BITS, so few rows take little memory.
+    """
+    wide = min(TABLE_BITS, max(6, (32 * keys.count()).bit_length()))
+    at = F.pmod(F.col("key").cast("long"), F.lit(1 << wide))
+    bit = F.expr(f"shiftleft(1L, int(pmod(pmod(cast(key AS long), {1 << wide}), 64)))")
     bits = [F.bit_or(F.when(F.col(mark), bit).otherwise(F.lit(0).cast("long"))).alias(mark) for mark in marks]
     rows = keys.groupBy((at / 64).cast("int").alias("word")).agg(*bits).toArrow()
     tables = []
     for mark in marks:
-        out = np.zeros(1 << TABLE_BITS - 6, np.int64)
+        out = np.zeros(1 << wide - 6, np.int64)
         out[rows["word"].to_numpy()] = rows[mark].to_numpy()
         tables.append(out.view(np.uint64))
     return tables
 
 
 def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys.astype(np.int64) % (1 << TABLE_BITS)
+    at = keys.astype(np.int64) % (64 * len(table))
     return (table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 

@@ -11,7 +11,7 @@ import pytest
 from epiframe.llm.contamination import find_items, without_items
 from epiframe.llm.frames import read_table
 from epiframe.llm.near_duplicates import MISSED, REGISTERS, _pairs, near_duplicate_groups
-from epiframe.llm.repeated_lines import document_lines, repeated_lines, without_repeated_lines
+from epiframe.llm.repeated_lines import _bit_tables, _in_table, document_lines, repeated_lines, without_repeated_lines
 
 WORDS = [f"w{i}" for i in range(40)]
 LONG = " ".join(WORDS)
@@ -53,6 +53,15 @@ def test_short_lines_go(spark):
     assert [(r.doc_id, r.removed) for r in repeated_lines(df).collect()] == [(2, [1, 3, 4])]
 
 
+def test_few_keys_take_a_small_table(spark):
+    keys = [-(1 << 63), -5, 0, 7, 1 << 40]
+    marked = spark.createDataFrame([(k, k != 7) for k in keys], "key long, mark boolean")
+    table, = _bit_tables(marked, "mark")
+    assert table.nbytes <= 64
+    assert _in_table(table, np.array(keys)).tolist() == [True, True, True, False, True]
+    assert not _bit_tables(marked.limit(0), "mark")[0].any()
+
+
 def test_exact_copies_leave_whole(spark):
     text = f"Title\n{LONG}\n\ntwo words\nThe end."
     df = spark.createDataFrame([(1, text), (2, text), (3, text + "\nnew"), (4, "")], "doc_id long, text string")
