@@ -1,26 +1,26 @@
 """Removal of lines that repeat, nearly word for word, an earlier line.
 
-An exact set-similarity join on the lines' distinct words. Words are ordered
-from rare to frequent by counts over the whole corpus; two lines that are
-alike must share a word among the first few of that order (prefix filter), far
-enough to the front (positional filter), and be of similar length. Lines with
-equal word sets are one class before the join, and a word of a class takes part
-only if a class of fitting size may share it: the smaller of two alike sets has
-the shared word even earlier than the larger one. A 128-bit map of each word set, in
-which every word flips one bit, drops the pairs that differ in more bits than
-alike sets can differ in words.
+An exact set-similarity join on the lines' distinct words. Lines with equal word
+sets are one class before the join. The words of a set are dealt into more parts
+than alike sets of its size can have different words, so two alike sets have some
+part in common, word for word. Parts of several words are rarely shared by other
+sets: a shuffle of the parts' hashes leaves little but sets with an alike partner.
+Short sets, which may differ in one word only, are found by leaving out each word
+in turn. A 128-bit map of each word set, in which every word flips one bit, drops
+the pairs that differ in more bits than alike sets can differ in words.
 
 Candidates are verified on the whole word sets in rounds: first every line with
 the closest earlier line, then, for lines without a match so far, with more and
 more of the next closest until none is left. So a family of n alike lines costs
 about n verifications.
-Bit tables of bounded size tell the tasks which words and lines are asked for; a
-full one only lets more of them through.
+A bit table of bounded size tells the tasks which lines are asked for; a full one
+only lets more of them through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,65 +31,45 @@ from epiframe.llm.arrays import Words, mix, slices, text_buffer, words
 from epiframe.llm.frames import checkpointed, map_texts, read_table, whole_buckets, written
 from epiframe.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 
-COUNT_BITS = 20
 FEWEST_WORDS = 1
 PERCENT = 80
 BLOCK = 5000
+MORE_PARTS = 115  # parts of a set, in hundredths of the words in which alike sets can differ
+SLOT_LINES, PART_BYTES = 10_000, 2 << 20
+COMPARED = 64  # in groups of up to this many sets, each is compared with all others before it is sent on
 TABLE_BITS = 26
 FOLDED = 64  # lines of up to this many words have both halves of their bit map laid over each other
 FIRST_PAIRS, GROWTH = 5, 20
 _NEWLINE = 10
 
 
-def _line_order(line: np.ndarray, hashes: np.ndarray, rarity: np.ndarray | None) -> np.ndarray:
-    """Order by line, rarity and hash. Whole numbers of 64 bits sort much faster than three keys."""
+def _line_order(line: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Order by line and hash. Whole numbers of 64 bits sort much faster than two keys."""
     wide = np.uint64(int(line[-1]).bit_length() if len(line) else 0)
-    rest = hashes if rarity is None else rarity.astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8)
-    joined = rest if not wide else line.astype(np.uint64) << np.uint64(64) - wide | rest >> wide
+    joined = hashes if not wide else line.astype(np.uint64) << np.uint64(64) - wide | hashes >> wide
     order = np.argsort(joined)
     joined, sorted_hashes = joined[order], hashes[order]
     if ((joined[1:] == joined[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():  # the cut-off bits matter
-        return np.lexsort((hashes, *(() if rarity is None else (rarity,)), line))
+        return np.lexsort((hashes, line))
     return order
 
 
-def line_sets(found: Words, offsets: np.ndarray,
-              rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of each line: hashes, line of each hash, first line of each text.
+def line_sets(found: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each line by hash: hashes, line and length of each, first line of each text.
 
-    Words are in the order of their hashes or, with the table `rarity`, from rare
-    to frequent. Lines are numbered through the batch; a text has one line more
-    than it has newlines.
+    Lines are numbered through the batch; a text has one line more than it has
+    newlines.
     """
     breaks = np.flatnonzero(found.data == _NEWLINE)
     text_of_word = np.repeat(np.arange(len(offsets) - 1), np.diff(found.offsets))
-    line = np.searchsorted(breaks, found.starts) + text_of_word
-    often = None if rarity is None else rarity[(found.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    order = _line_order(line, found.hashes, often)
+    ended = np.bincount(np.searchsorted(found.starts, breaks), minlength=len(found.starts) + 1)
+    line = np.cumsum(ended[:-1]) + text_of_word
+    order = _line_order(line, found.hashes)
     hashes, line = found.hashes[order], line[order]
     fresh = np.ones(len(line), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-    return hashes[fresh], line[fresh], np.searchsorted(breaks, offsets) + np.arange(len(offsets))
-
-
-def _rarity(df: DataFrame, text: str) -> np.ndarray:
-    """Table of fixed size: eight times the binary logarithm of how often words of a hash bucket occur."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(0))
-            for a, b in slices(offsets):
-                hashes = words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]).hashes
-                np.add.at(total, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], names=["bucket", "n"])
-
-    summed = df.select(text).mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    level = F.least(F.floor(8 * F.log2("n")), F.lit(255)).cast("short").alias("level")
-    out, rows = np.zeros(1 << COUNT_BITS, np.uint8), summed.where("n > 1").select("bucket", level).toArrow()
-    out[rows["bucket"].to_numpy()] = rows["level"].to_numpy().astype(np.uint8)
-    return out
+    long = (found.ends - found.starts)[order[fresh]]
+    return hashes[fresh], line[fresh], long, np.searchsorted(breaks, offsets) + np.arange(len(offsets))
 
 
 def _bit_tables(keys: DataFrame, *marks: str) -> list[np.ndarray]:
@@ -120,56 +100,183 @@ def _least_common(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarra
     return -(-percent * (one + other) // (100 + percent))
 
 
-def _size_steps(size: np.ndarray, percent: int) -> np.ndarray:
-    """Number of each size's class; alike sets are in the same class or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] <= size.max(initial=0):
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return np.searchsorted(bounds, size, "right")
+def _most_apart(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Most words that are in only one of two alike sets of these sizes."""
+    return (one + other) * (100 - percent) // (100 + percent)
 
 
-def _cell(token: Column | np.ndarray, step: Column | np.ndarray) -> Column | np.ndarray:
-    """Whole number for a word among sets of one size class."""
-    return token * 8191 + step
+def set_parts(hashes: np.ndarray, long: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts of word sets, and the set of each: alike sets that differ have one in common.
 
+    `hashes` and `long` hold hash and length of the words of all sets, one set after
+    the other. Sizes fall into steps so wide that alike sets are in the same step or
+    in neighbouring ones. A set is dealt into parts once for partners up to its own
+    step and once for those of the next. Its shortest parts are left out, as few as
+    alike sets have in common at least, less one: short words are frequent, so many
+    sets share those.
+    """
+    tops = [0]
+    while tops[-1] <= size.max(initial=0):
+        tops.append((tops[-1] + 1) * 100 // percent)
+    tops = np.array([*tops, (tops[-1] + 1) * 100 // percent])
+    step = np.searchsorted(tops, size)
+    ends = np.cumsum(size)
+    largest, apart = size * 100 // percent, _most_apart(tops, tops, percent)
+
+    def words_of(sets: np.ndarray) -> np.ndarray:
+        count = size[sets]
+        return np.arange(count.sum()) + np.repeat(ends[sets] - np.cumsum(count), count)
+
+    near = np.flatnonzero((apart[step] == 1) | (apart[step + 1] == 1) & (largest > tops[step]))
+    mixed, count = mix(hashes[words_of(near)]), size[near]
+    whole = np.add.reduceat(mixed, np.cumsum(count) - count) if len(near) else mixed
+    # One word may be too many: the whole set, and the set without each of its words.
+    found, owners = [mix(whole), mix(np.repeat(whole, count) - mixed)], [near, np.repeat(near, count)]
+    for up in (0, 1):
+        top, parts = tops[step + up], apart[step + up]
+        sets = np.flatnonzero((parts > 1) & (largest > tops[step + up - 1]))
+        top, parts, count, at = top[sets], parts[sets], size[sets], words_of(sets)
+        most = _most_apart(count, np.minimum(largest[sets], top), percent)
+        parts = parts * MORE_PARTS // 100 + 2
+        first = np.cumsum(parts) - parts
+        word = mix(hashes[at])
+        place = (word >> np.uint64(32)).astype(np.int64) * np.repeat(parts, count) // (1 << 32) + np.repeat(first, count)
+        total, length = np.zeros(parts.sum(), np.uint64), np.zeros(parts.sum(), np.int64)
+        np.add.at(total, place, word)
+        np.add.at(length, place, long[at])
+        owner = np.repeat(np.arange(len(sets)), parts)
+        rank = (owner << 32) - length
+        taken = np.flatnonzero(rank <= np.sort(rank)[first + most][owner])
+        level = top[owner[taken]] << 32 | taken - first[owner[taken]]
+        found.append(mix(total[taken] + mix(level.astype(np.uint64))))
+        owners.append(sets[owner[taken]])
+    return np.concatenate(found), np.concatenate(owners)
+
+
+class LineSets(NamedTuple):
+    """Word sets of the lines of some texts: their words' hashes and lengths, one set after the other, and per set the rest.
+
+    `bits` and `more` are the map of a set, `first` has the first line of each text.
+    """
 
-def _line_table(texts: pa.Array, rarity: np.ndarray, fewest: int, percent: int) -> pa.Array:
-    """Per text the structs (line, set_key, size, step, early, bits, more, prefix) of its lines.
+    hashes: np.ndarray
+    long: np.ndarray
+    size: np.ndarray
+    key: np.ndarray
+    bits: np.ndarray
+    more: np.ndarray
+    line: np.ndarray
+    first: np.ndarray
 
-    The first `early` words of a prefix are those that a set as large or larger
-    can share first.
 
-    The prefix holds half of each word's hash: words that share it only give
-    more candidates.
-    """
+def _sets(texts: pa.Array, fewest: int) -> LineSets:
+    """Sets of the lines with at least `fewest` words."""
     data, offsets = text_buffer(texts)
-    hashes, line, first = line_sets(words(data, offsets), offsets, rarity)
+    hashes, line, long, first = line_sets(words(data, offsets), offsets)
+    size = np.bincount(line, minlength=first[-1])
+    chosen = size[line] >= fewest
+    hashes, line, long = hashes[chosen], line[chosen], long[chosen]
     starts = np.flatnonzero(np.diff(line, prepend=-1))
-    size = np.diff(np.append(starts, len(line)))
-    keys = np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)
+    number = line[starts]
+    size = size[number]
     flips, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
-    bits, more = (np.bitwise_xor.reduceat(np.where(half, flips, 0), starts) if len(starts) else np.zeros(0, np.uint64)
-                  for half in (~upper, upper))
+    if len(starts):
+        key = mix(np.add.reduceat(mix(hashes), starts))
+        bits, more = (np.bitwise_xor.reduceat(np.where(half, flips, 0), starts) for half in (~upper, upper))
+    else:
+        key = bits = more = np.zeros(0, np.uint64)
+    folded = bits ^ more
     small = size <= FOLDED
-    bits, more = np.where(small, bits ^ more, bits), np.where(small, 0, more).astype(np.uint64)
-    chosen = size >= fewest
-    starts, size, keys, bits, more = starts[chosen], size[chosen], keys[chosen], bits[chosen], more[chosen]
-    number = line[starts] if len(starts) else starts
-    # A small set is alike only to its equals, which one class holds already.
-    length = np.where(100 * size >= percent * (size + 1), size - -(-percent * size // 100) + 1, 0)
-    early = np.minimum(length, size - -(-2 * percent * size // (100 + percent)) + 1)
-    step = _size_steps(np.where(length > 0, size, 0), percent)
-    ends = np.cumsum(length)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - length), length)
-    prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
-                                      pa.array((hashes[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-    owner = np.searchsorted(first, number, "right") - 1
+    bits, more = np.where(small, folded, bits), np.where(small, 0, more).astype(np.uint64)
+    return LineSets(hashes, long, size, key, bits, more, number, first)
+
+
+def _line_table(texts: pa.Array, fewest: int) -> pa.Array:
+    """Per text the structs (line, set_key, size, bits, more) of its lines."""
+    sets = _sets(texts, fewest)
+    owner = np.searchsorted(sets.first, sets.line, "right") - 1
     lines = pa.StructArray.from_arrays(
-        [pa.array((number - first[owner]).astype(np.int32)), pa.array(mix(keys).view(np.int64)),
-         pa.array(size.astype(np.int32)), pa.array(step.astype(np.int32)), pa.array(early.astype(np.int32)),
-         pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), prefix],
-        names=["line", "set_key", "size", "step", "early", "bits", "more", "prefix"])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32)), lines)
+        [pa.array((sets.line - sets.first[owner]).astype(np.int32)), pa.array(sets.key.view(np.int64)),
+         pa.array(sets.size.astype(np.int32)), *(pa.array(c.view(np.int64)) for c in (sets.bits, sets.more))],
+        names=["line", "set_key", "size", "bits", "more"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(sets.first))).astype(np.int32)), lines)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Binary array of the values' bytes, cut at the bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _with_partner(bucket: np.ndarray, bits: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """True for sets, sorted by bucket, of which another set of the bucket may be alike; sizes end at 255."""
+    found, at, size = np.zeros(len(bucket), bool), np.arange(len(bucket)), size.astype(np.int64)
+    for away in range(1, COMPARED):
+        at = at[: np.searchsorted(at, len(bucket) - away)]
+        at = at[bucket[at] == bucket[at + away]]
+        one, two = size[at], size[at + away]
+        apart = np.bitwise_count(bits[at] ^ bits[at + away])
+        fits = (100 * np.minimum(one, two) >= percent * np.maximum(one, two)) & (apart <= _most_apart(one, two, percent))
+        fits |= np.maximum(one, two) == 255
+        found[at[fits]] = found[at[fits] + away] = True
+    # Sets of a larger group all stay.
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    count = np.diff(np.append(starts, len(bucket)))
+    return found | np.repeat(count > COMPARED, count)
+
+
+def _shared_parts(df: DataFrame, text: str, slots: int, fewest: int, percent: int) -> DataFrame:
+    """Rows (bucket, n, folded, low): sets that have a part in common with others of the n in the bucket.
+
+    A set is named by its folded map and the lower half of its key.
+
+    Parts travel packed, one row per slot and batch, which costs far less than a row each.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, offsets = text_buffer(batch.column(0))
+            for a, b in slices(offsets, PART_BYTES):
+                sets = _sets(batch.column(0).slice(a, b - a), fewest)
+                once = np.zeros(len(sets.key), bool)
+                once[np.unique(sets.key, return_index=True)[1]] = True
+                held = np.repeat(once, sets.size)
+                parts, owner = set_parts(sets.hashes[held], sets.long[held], sets.size[once], percent)
+                slot = ((parts >> np.uint64(32)) % np.uint64(slots)).astype(np.int32)
+                order = np.argsort(slot, kind="stable")
+                owner = np.flatnonzero(once)[owner[order]]
+                held, starts = np.unique(slot[order], return_index=True)
+                bounds = np.append(starts, len(order))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held), _packed(parts[order].astype(np.uint32), bounds),
+                     _packed((sets.bits ^ sets.more)[owner], bounds),
+                     _packed(sets.key[owner].astype(np.uint32), bounds), _packed(np.minimum(sets.size[owner], 255).astype(np.uint8), bounds)],
+                    names=["bucket", "parts", "maps", "keys", "sizes"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            parts, bits, key, size = (
+                np.concatenate([text_buffer(c)[0] for c in table[name].chunks]).view(kind) for name, kind in (
+                    ("parts", np.uint32), ("maps", np.uint64), ("keys", np.uint32), ("sizes", np.uint8)))
+            count = np.concatenate([np.diff(text_buffer(c)[1]) for c in table["sizes"].chunks])
+            bucket = np.repeat(table["bucket"].to_numpy().astype(np.int64), count) << 32 | parts
+            order = np.argsort(bucket)
+            equal = bucket[order[1:]] == bucket[order[:-1]]
+            order = order[np.append(equal, False) | np.append(False, equal)]
+            order = order[np.lexsort((key[order], bits[order], bucket[order]))]
+            bucket, bits, key, size = bucket[order], bits[order], key[order], size[order]
+            fresh = np.ones(len(key), bool)
+            fresh[1:] = (bucket[1:] != bucket[:-1]) | (bits[1:] != bits[:-1]) | (key[1:] != key[:-1])
+            bucket, bits, key, size = bucket[fresh], bits[fresh], key[fresh], size[fresh]
+            n = np.diff(np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)))
+            n, kept = np.repeat(n, n), _with_partner(bucket, bits, size, percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c[kept]) for c in (bucket, n, bits.view(np.int64), key.astype(np.int64))],
+                names=["bucket", "n", "folded", "low"])
+
+    packed = df.select(text).mapInArrow(deal, "bucket int, parts binary, maps binary, keys binary, sizes binary")
+    spread = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return spread.mapInArrow(meet, "bucket long, n long, folded long, low long")
 
 
 def _candidates(members: DataFrame, percent: int, most: int) -> DataFrame:
@@ -182,8 +289,7 @@ def _candidates(members: DataFrame, percent: int, most: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
             bucket, size = table["bucket"].to_numpy(), table["size"].to_numpy().astype(np.int64)
-            place, block = table["place"].to_numpy().astype(np.int64), table["block"].to_numpy()
-            key = table["set_key"].to_numpy()
+            block, key = table["block"].to_numpy(), table["set_key"].to_numpy()
             bits, more = (table[half].to_numpy().view(np.uint64) for half in ("bits", "more"))
             doc, line = table["doc"].to_numpy(), table["line"].to_numpy()
             is_open, mixed = table["is_open"].to_numpy(), table["mixed"].to_numpy()
@@ -194,7 +300,9 @@ def _candidates(members: DataFrame, percent: int, most: int) -> DataFrame:
             number = np.cumsum(np.diff(bucket, prepend=bucket[0]) != 0)
             wide = int(size.max()) + 1
             low = np.searchsorted(number * wide + size, number * wide + -(-percent * size // 100))
-            partners, at = np.arange(len(bucket)) - low, 0
+            high = np.where(_most_apart(size, size, percent) < 2,  # too small for a partner of the same size
+                            np.searchsorted(number * wide + size, number * wide + size), np.arange(len(bucket)))
+            partners, at = np.maximum(high - low, 0), 0
             while at < len(bucket):  # about 500,000 pairs at a time
                 to = max(at + 1, int(np.searchsorted(np.cumsum(partners[at:]), 500_000)) + at)
                 one = np.repeat(np.arange(at, to), partners[at:to])
@@ -206,8 +314,6 @@ def _candidates(members: DataFrame, percent: int, most: int) -> DataFrame:
                 apart = np.where(folded, np.bitwise_count(flips ^ others),
                                  np.bitwise_count(flips) + np.bitwise_count(others)).astype(np.int64)
                 fits = (apart <= size[one] + size[two] - 2 * needed) & (key[one] != key[two])
-                fits &= np.minimum(size[one] - place[one], size[two] - place[two]) + np.minimum(
-                    place[one], place[two]) >= needed
                 fits &= mixed[one] == (block[one] != block[two])
                 one, two, apart = one[fits], two[fits], apart[fits]
                 later = np.where(rank[one] > rank[two], one, two)
@@ -241,52 +347,25 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     base = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("__body"))
     base = base.withColumn("text_hash", F.xxhash64("__body"))
-    rarity = _rarity(base, "__body")
-    kind = ("array<struct<line: int, set_key: long, size: int, step: int, early: int, bits: long, more: long, "
-            "prefix: array<int>>>")
     lines = written(
-        map_texts(base, "__body", ["doc", "text_hash"], f"lines {kind}",
-                  lambda texts: [_line_table(texts, rarity, fewest, percent)])
+        map_texts(base, "__body", ["doc", "text_hash"],
+                  "lines array<struct<line: int, set_key: long, size: int, bits: long, more: long>>",
+                  lambda texts: [_line_table(texts, fewest)])
         .select("doc", "text_hash", F.inline("lines")), "repeated_lines")
-    firsts = lines.groupBy("set_key").agg(
-        F.min(F.struct("doc", "text_hash", "line", "size", "step", "early", "bits", "more", "prefix")).alias("f"))
+    firsts = lines.groupBy("set_key").agg(F.min(F.struct("doc", "text_hash", "line", "size", "bits", "more")).alias("f"))
     classes = written(firsts.select("set_key", "f.*"), "repeated_lines")
-    cells = checkpointed(
-        classes.select("step", "early", F.posexplode("prefix").alias("place", "token")).groupBy("token", "step")
-        .agg(F.count("*").alias("n"), F.max(F.col("place") < F.col("early")).alias("is_early")))
-    any_here, early_here, met_here = _bit_tables(
-        cells.select(_cell(F.col("token").cast("long"), F.col("step")).alias("key"), F.lit(True).alias("any"), "is_early",
-                     (F.col("is_early") & (F.col("n") > 1)).alias("met")), "any", "is_early", "met")
-
-    def shared_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *others, step, early, prefix = batch.columns
-            token, length = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
-            ends = np.append(0, np.cumsum(length))
-            place = np.arange(len(token)) - np.repeat(ends[:-1], length)
-            cell = _cell(token.astype(np.int64), np.repeat(step.to_numpy(), length))
-            is_early = place < np.repeat(early.to_numpy(), length)
-            kept = np.flatnonzero(_in_table(met_here, cell) | _in_table(early_here, cell - 1)
-                                  | is_early & _in_table(any_here, cell + 1))
-            found = pa.StructArray.from_arrays([pa.array(place[kept].astype(np.int32)), pa.array(token[kept])],
-                                               names=["place", "token"])
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(kept, ends).astype(np.int32)), found)
-            yield pa.RecordBatch.from_arrays([*others, lists], names=[*batch.schema.names[:-3], "prefix"])
-
-    narrow = classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits", "more",
-                            "step", "early", "prefix")
-    tokens = narrow.mapInArrow(
-        shared_prefix, "doc long, line int, set_key long, size int, bits long, more long, "
-        "prefix array<struct<place: int, token: int>>").select("*", F.inline("prefix")).drop("prefix")
-    held = cells.groupBy(F.col("token").alias("key")).agg(F.sum("n").alias("count"))
-    often = held.where(F.col("count") > BLOCK).select(F.col("key").alias("token"), F.col("count").alias("n"))
-    blocks = F.coalesce(F.ceil(F.col("n") / BLOCK).cast("int"), F.lit(1))
-    members = (tokens.join(bounded_broadcast(often), "token", "left").withColumn("block", F.pmod("set_key", blocks).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("doc", "line", "set_key", "size", "bits", "more", "place", "block",
-                       (F.col("block") != F.col("other")).alias("mixed"),
-                       F.when(blocks == 1, F.col("token").cast("long")).otherwise(
-                           F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other"))).alias("bucket")))
+    shared = _shared_parts(base, "__body", 64 + lines.count() // SLOT_LINES, fewest, percent)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = written(
+        shared.join(classes.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "line", "set_key", "size", "bits", "more",
+                                   F.col("bits").bitwiseXOR(F.col("more")).alias("folded"),
+                                   F.col("set_key").bitwiseAND(F.lit((1 << 32) - 1)).alias("low")), ["folded", "low"])
+        .withColumn("block", F.pmod("set_key", blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("doc", "line", "set_key", "size", "bits", "more", "block", (F.col("block") != F.col("other")).alias("mixed"),
+                F.when(blocks == 1, F.col("bucket")).otherwise(
+                    F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))).alias("bucket")),
+        "repeated_lines")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Later classes of the pairs whose whole word sets are alike."""
@@ -301,7 +380,7 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
 
         def compute(batch: pa.Array) -> list[pa.Array]:
             data, offsets = text_buffer(batch)
-            hashes, line, first = line_sets(words(data, offsets), offsets)
+            hashes, line, _, first = line_sets(words(data, offsets), offsets)
             starts = np.flatnonzero(np.diff(line, prepend=-1))
             ends = np.append(starts, len(line))
             keys = mix(np.add.reduceat(mix(hashes), starts) if len(starts) else np.zeros(0, np.uint64)).view(np.int64)

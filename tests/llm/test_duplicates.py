@@ -11,7 +11,8 @@ import pytest
 from epiframe.llm.contamination import find_items, without_items
 from epiframe.llm.frames import read_table
 from epiframe.llm.near_duplicates import MISSED, REGISTERS, _pairs, near_duplicate_groups
-from epiframe.llm.repeated_lines import _bit_tables, _in_table, document_lines, repeated_lines, without_repeated_lines
+from epiframe.llm.repeated_lines import (_bit_tables, _in_table, document_lines, repeated_lines, set_parts,
+                                          without_repeated_lines)
 
 WORDS = [f"w{i}" for i in range(40)]
 LONG = " ".join(WORDS)
@@ -53,6 +54,22 @@ def test_short_lines_go(spark):
     assert [(r.doc_id, r.removed) for r in repeated_lines(df).collect()] == [(2, [1, 3, 4])]
 
 
+@pytest.mark.parametrize("percent", [80, 95])
+def test_only_alike_sets_share_parts(percent):
+    rng, sets = np.random.default_rng(3), []
+    for one in range(4, 400):  # made-up words; each pair has as few in common as alike sets can
+        other = min(one + one % 5, one * 100 // percent)
+        common = -(-percent * (one + other) // (100 + percent))
+        words = rng.integers(0, 1 << 63, one + other - common, dtype=np.uint64)
+        sets += [words[:one], words[one - common :]] if one + other > 2 * common else []
+    joined = np.concatenate(sets)
+    parts, owner = set_parts(joined, (joined % np.uint64(9)).astype(np.int64) + 1, np.array([len(s) for s in sets]), percent)
+    holders = {}
+    for part, number in zip(parts.tolist(), owner.tolist(), strict=True):
+        holders.setdefault(part, set()).add(number)
+    assert {tuple(sorted(h)) for h in holders.values() if len(h) > 1} == {(i, i + 1) for i in range(0, len(sets), 2)}
+
+
 def test_few_keys_take_a_small_table(spark):
     keys = [-(1 << 63), -5, 0, 7, 1 << 40]
     marked = spark.createDataFrame([(k, k != 7) for k in keys], "key long, mark boolean")
